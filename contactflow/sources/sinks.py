@@ -40,16 +40,19 @@ def write_csv(df: DataFrame, path: str, order_by: str | None = None, single_file
         .csv(path))
 
 
-def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str | None:
+def output_dir(spark: SparkSession, out_dir: str | None, job: str, required: bool = False) -> str | None:
     """Where a job writes its tables.
 
     An explicit ``out_dir`` wins; otherwise a fresh folder under the cluster's
-    shared checkpoint folder (``spark.checkpoint.dir``) is used; without
-    either, the job only returns its result.
+    shared checkpoint folder (``spark.checkpoint.dir``), else under the
+    session's warehouse folder.  Without any, the job only returns its
+    result, unless ``required``.
     """
     if out_dir:
         return out_dir.rstrip("/")
-    cp = checkpoint_dir(spark)
-    if cp:
-        return f"{cp.rstrip('/')}/contactflow/{job}-{uuid.uuid4().hex[:12]}"
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
+    if base:
+        return f"{base.rstrip('/')}/contactflow/{job}-{uuid.uuid4().hex[:12]}"
+    if required:
+        raise ValueError(f"{job} needs an output folder: set spark.checkpoint.dir or pass one")
     return None
