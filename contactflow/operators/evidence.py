@@ -96,41 +96,69 @@ def _has(words, hay: Column) -> Column:
     return F.arrays_overlap(F.array(*[F.lit(w) for w in words]), hay)
 
 
-def token_matches(name: Column, title: Column, company: Column, page_title: Column, description: Column) -> dict:
-    """Containment flags of contact tokens in the description and the page title."""
-    nt, tt, ct = tokens(name), tokens(title), tokens(company)
-    dt, pt = tokens(description), tokens(page_title)
-    return {
+MATCH_FLAGS = ("name_in_desc", "company_in_desc", "title_in_desc",
+               "name_in_title", "company_in_title", "title_in_title")
+
+
+def add_token_matches(df: DataFrame, name: str = "name", title: str = "title", company: str = "company",
+                      page_title: str = "page_title", description: str = "description") -> DataFrame:
+    """Add token arrays (``_nt _tt _ct _dt _pt``) and the six containment flags.
+
+    Token arrays are named columns so each is computed once per row and the
+    flags refer to them, instead of repeating the regular expressions.
+    """
+    out = (df.withColumn("_nt", tokens(F.col(name))).withColumn("_tt", tokens(F.col(title)))
+           .withColumn("_ct", tokens(F.col(company))).withColumn("_dt", tokens(F.col(description)))
+           .withColumn("_pt", tokens(F.col(page_title))))
+    nt, tt, ct, dt, pt = (F.col(c) for c in ("_nt", "_tt", "_ct", "_dt", "_pt"))
+    return out.withColumns({
         "name_in_desc": _all_in(nt, dt), "company_in_desc": _all_in(ct, dt), "title_in_desc": _any_in(tt, dt),
         "name_in_title": _all_in(nt, pt), "company_in_title": _all_in(ct, pt), "title_in_title": _any_in(tt, pt),
-    }
+    })
 
 
-def evidence_score(name: Column, title: Column, company: Column,
-                   page_title: Column, description: Column) -> Column:
-    """``struct(score, label)`` of how well the page texts support the contact."""
-    m = token_matches(name, title, company, page_title, description)
-    dt, pt = tokens(description), tokens(page_title)
-    has_desc = F.coalesce(description != "", F.lit(False))
-    has_title = F.coalesce(page_title != "", F.lit(False))
-    at_word = F.coalesce(F.lower(description).rlike(r"(?U)\bat\b"), F.lit(False))
-    d90 = has_desc & m["name_in_desc"] & m["company_in_desc"] & (_has(ROLE_WORDS, dt) | m["title_in_desc"]) & at_word
-    d80 = has_desc & m["name_in_desc"] & (m["company_in_desc"] | m["title_in_desc"])
-    d70 = has_desc & m["company_in_desc"] & _has(EVENT_WORDS, dt)
-    d60 = has_desc & _has(PANEL_WORDS, dt) & m["company_in_desc"]
+def add_evidence_score(df: DataFrame, name: str = "name", title: str = "title", company: str = "company",
+                       page_title: str = "page_title", description: str = "description") -> DataFrame:
+    """Add ``evidence_score`` and ``evidence`` (label): how well the page texts support the contact.
+
+    Description tests come first and the explicit one ends the search; a page
+    title can raise a lower score but leaves the description's label.
+    """
+    m = add_token_matches(df, name, title, company, page_title, description)
+    dt, pt = F.col("_dt"), F.col("_pt")
+    desc, ptitle = F.col(description), F.col(page_title)
+    has_desc = F.coalesce(desc != "", F.lit(False))
+    has_title = F.coalesce(ptitle != "", F.lit(False))
+    at_word = F.coalesce(F.lower(desc).rlike(r"(?U)\bat\b"), F.lit(False))
+    f = {k: F.col(k) for k in MATCH_FLAGS}
+    m = m.withColumns({
+        "_d90": has_desc & f["name_in_desc"] & f["company_in_desc"]
+        & (_has(ROLE_WORDS, dt) | f["title_in_desc"]) & at_word,
+        "_d80": has_desc & f["name_in_desc"] & (f["company_in_desc"] | f["title_in_desc"]),
+        "_d70": has_desc & f["company_in_desc"] & _has(EVENT_WORDS, dt),
+        "_d60": has_desc & _has(PANEL_WORDS, dt) & f["company_in_desc"],
+        "_title_event": has_title & f["company_in_title"] & _has(TITLE_EVENT_WORDS, pt)
+        & senior_narrow(F.col(title)),
+        "_title_name": has_title & f["name_in_title"] & f["company_in_title"],
+    })
+    d80, d70, d60 = F.col("_d80"), F.col("_d70"), F.col("_d60")
     d_score = F.when(d80, DESC_NAME[0]).when(d70, DESC_EVENT[0]).when(d60, DESC_PANEL[0]).otherwise(0)
-    d_label = (F.when(d80, F.lit(DESC_NAME[1])).when(d70, F.lit(DESC_EVENT[1]))
-               .when(d60, F.lit(DESC_PANEL[1])))
-    t_open = has_title & (d_score < 80)
-    t80 = t_open & m["name_in_title"] & m["company_in_title"]
-    t70 = t_open & m["company_in_title"] & _has(TITLE_EVENT_WORDS, pt) & senior_narrow(title)
+    d_label = F.when(d80, F.lit(DESC_NAME[1])).when(d70, F.lit(DESC_EVENT[1])).when(d60, F.lit(DESC_PANEL[1]))
+    m = m.withColumns({"_ds": d_score, "_dl": d_label})
+    t_open = F.col("_ds") < 80
+    t80 = t_open & F.col("_title_name")
+    t70 = t_open & F.col("_title_event")
     t_score = F.when(t80, TITLE_NAME[0]).when(t70, TITLE_EVENT[0]).otherwise(0)
     t_label = F.when(t80, F.lit(TITLE_NAME[1])).when(t70, F.lit(TITLE_EVENT[1]))
-    best = F.greatest(d_score, t_score)
-    score = (F.when(d90, DESC_EXPLICIT[0]).when(best == 0, INSUFFICIENT[0]).otherwise(best))
+    best = F.greatest(F.col("_ds"), t_score)
+    d90 = F.col("_d90")
+    score = F.when(d90, DESC_EXPLICIT[0]).when(best == 0, INSUFFICIENT[0]).otherwise(best)
     label = (F.when(d90, F.lit(DESC_EXPLICIT[1])).when(best == 0, F.lit(INSUFFICIENT[1]))
-             .otherwise(F.coalesce(d_label, t_label)))
-    return F.struct(score.cast("int").alias("score"), label.alias("label"))
+             .otherwise(F.coalesce(F.col("_dl"), t_label)))
+    temp = ["_nt", "_tt", "_ct", "_dt", "_pt", "_d90", "_d80", "_d70", "_d60", "_title_event", "_title_name",
+            "_ds", "_dl", *MATCH_FLAGS]
+    return (m.withColumn("evidence_score", score.cast("int")).withColumn("evidence", label)
+            .drop(*[c for c in temp if c not in df.columns]))
 
 
 def video_evidence(contacts: DataFrame, pages: DataFrame) -> DataFrame:
@@ -141,19 +169,20 @@ def video_evidence(contacts: DataFrame, pages: DataFrame) -> DataFrame:
     with a body score 0.  The rest are scored from their video page.
     """
     cols = [c for c in contacts.columns if c not in ("evidence_source", "evidence", "evidence_score", "published")]
-    p = pages.select(F.col("url").alias("_url"), F.col("page_title").alias("_pt"),
+    p = pages.select(F.col("url").alias("_url"), F.col("page_title").alias("_ptitle"),
                      F.col("description").alias("_desc"), F.col("published_date").alias("_pub"))
-    joined = contacts.select(*cols).join(p, F.col("video_url") == F.col("_url"), "left")
+    joined = (contacts.select(*cols).join(p, F.col("video_url") == F.col("_url"), "left")
+              .withColumn("_ptitle", F.coalesce(F.col("_ptitle"), F.lit("")))
+              .withColumn("_desc", F.coalesce(F.col("_desc"), F.lit(""))))
+    scored = add_evidence_score(joined, page_title="_ptitle", description="_desc")
     verified = F.coalesce(F.col("verified"), F.lit(False))
     scoreable = (senior_narrow(F.col("title")) & F.coalesce(F.col("video_url").startswith("http"), F.lit(False))
                  & F.col("_url").isNotNull())
-    ev = evidence_score(F.col("name"), F.col("title"), F.col("company"),
-                        F.coalesce(F.col("_pt"), F.lit("")), F.coalesce(F.col("_desc"), F.lit("")))
-    return joined.select(
+    return scored.select(
         *cols,
         F.when(verified, F.lit("Website")).when(scoreable, F.lit("YouTube")).alias("evidence_source"),
-        F.when(verified, F.lit(VERIFIED[1])).when(scoreable, ev["label"]).alias("evidence"),
-        F.when(verified, F.lit(VERIFIED[0])).when(scoreable, ev["score"]).otherwise(F.lit(0))
+        F.when(verified, F.lit(VERIFIED[1])).when(scoreable, F.col("evidence")).alias("evidence"),
+        F.when(verified, F.lit(VERIFIED[0])).when(scoreable, F.col("evidence_score")).otherwise(F.lit(0))
          .cast("int").alias("evidence_score"),
         F.when(verified, F.lit(None).cast("string")).when(scoreable, F.col("_pub")).alias("published"),
     )

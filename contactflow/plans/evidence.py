@@ -37,18 +37,14 @@ def _contacts_with_pages(spark, base_dir):
 
 def token_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Containment of each contact's name, title and company tokens in its video page's texts."""
-    j = _contacts_with_pages(spark, base_dir)
-    m = evidence.token_matches(F.col("name"), F.col("title"), F.col("company"),
-                               F.col("page_title"), F.col("description"))
-    return j.select("source_order", *[v.alias(k) for k, v in m.items()])
+    return evidence.add_token_matches(_contacts_with_pages(spark, base_dir)).select(
+        "source_order", *evidence.MATCH_FLAGS)
 
 
 def evidence_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Evidence score and label of each contact with a live video page."""
-    j = _contacts_with_pages(spark, base_dir)
-    ev = evidence.evidence_score(F.col("name"), F.col("title"), F.col("company"),
-                                 F.col("page_title"), F.col("description"))
-    return j.select("source_order", ev["score"].alias("evidence_score"), ev["label"].alias("evidence"))
+    return evidence.add_evidence_score(_contacts_with_pages(spark, base_dir)).select(
+        "source_order", "evidence_score", "evidence")
 
 
 def with_evidence(spark: SparkSession, base_dir: str, contacts: DataFrame) -> DataFrame:

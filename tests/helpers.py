@@ -49,5 +49,8 @@ def assert_same(df, con, sql, columns=None):
     left = rows_of_spark(df, cols)
     right = rows_of_sql(con, sql, cols)
     assert len(left) == len(right), f"row counts differ: spark {len(left)} vs sql {len(right)}"
-    diff = [(a, b) for a, b in zip(left, right) if a != b]
-    assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
+    only_left = sorted(set(left) - set(right), key=repr)
+    only_right = sorted(set(right) - set(left), key=repr)
+    assert not only_left and not only_right, (
+        f"{len(only_left)} rows only in spark, {len(only_right)} only in sql; "
+        f"first: {only_left[:3]} vs {only_right[:3]}")
