@@ -53,11 +53,12 @@ def _rule_matches_substrings(companies: DataFrame, rules: DataFrame) -> DataFram
     """
     lengths = sorted(r[0] for r in rules.select(F.length("keyword")).distinct().collect() if r[0])
     lowered = companies.withColumn("_lc", F.lower("company_clean"))
-    per_length = [
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length("_lc") - n + 1, F.lit(0))),
-                    lambda i, n=n: F.substring(F.col("_lc"), i, n))
-        for n in lengths
-    ]
+
+    def substrings(n: int):
+        starts = F.sequence(F.lit(1), F.greatest(F.length("_lc") - n + 1, F.lit(0)))
+        return F.transform(starts, lambda i: F.substring(F.col("_lc"), i, n))
+
+    per_length = [substrings(n) for n in lengths]
     subs = lowered.select(
         "company_clean",
         F.explode(F.array_distinct(F.filter(F.flatten(F.array(*per_length)) if per_length

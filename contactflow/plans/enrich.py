@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from contactflow.operators import companies, dedup, emails, quality, review, titles
 from contactflow.plans import inputs
-from contactflow.sources.sinks import output_dir, write_table
+from contactflow.sources.sinks import materialize, output_dir, write_table
 
 ENRICHED_COLUMNS = ["source_order", "name", "title", "company", "video_url", "website", "website_source",
                     "domain_note", "domain_confidence", "verified", "verification_source", "verified_at",
@@ -159,7 +159,7 @@ def tiered_top_n(spark: SparkSession, base_dir: str, n: int = quality.DEFAULT_TA
                  out_dir: str | None = None) -> DataFrame:
     """The shortlist: best ``n`` contacts tier by tier, in source order; written when a folder is known."""
     top = shortlist_of(enriched(spark, base_dir), n)
-    result = top.select(*ENRICHED_COLUMNS, "tier", "score", "rank").orderBy("source_order")
+    result = top.select(*SHORTLIST_COLUMNS).orderBy("source_order")
     target = output_dir(spark, out_dir, "shortlist") if out_dir else None
     if target:
         write_table(result, f"{target}/shortlist")
@@ -169,7 +169,7 @@ def tiered_top_n(spark: SparkSession, base_dir: str, n: int = quality.DEFAULT_TA
 
 def exclude_selected(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched contacts the shortlist did not choose, with tier and score."""
-    scored = quality.add_tier_and_score(enriched(spark, base_dir))
+    scored = materialize(quality.add_tier_and_score(enriched(spark, base_dir)))
     chosen = shortlist_of(scored).select("source_order")
     return scored.join(chosen, "source_order", "left_anti").select("source_order", "tier", "score")
 
@@ -191,7 +191,7 @@ def domain_mismatch_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The quality report as rows; written when a folder is known."""
-    df = enriched(spark, base_dir)
+    df = materialize(enriched(spark, base_dir))
     report = quality.quality_report(df, shortlist_of(df))
     target = output_dir(spark, out_dir, "quality_report") if out_dir else None
     if target:
@@ -215,7 +215,7 @@ def stage_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows entering and leaving each stage of the contact run."""
     raw = inputs.appearances(spark, base_dir)
     kept = titles.title_filter(raw)
-    df = enriched(spark, base_dir)
+    df = materialize(enriched(spark, base_dir))
     top = shortlist_of(df)
     m = (raw.agg(F.count(F.lit(1)).alias("v")).select(F.lit("appearances").alias("k"), "v")
          .unionByName(kept.agg(F.count(F.lit(1)).alias("v")).select(F.lit("kept").alias("k"), "v"))

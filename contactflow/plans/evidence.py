@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from contactflow.operators import emails, evidence, lists, titles
 from contactflow.plans import enrich, inputs, sites
-from contactflow.sources.sinks import output_dir, write_table
+from contactflow.sources.sinks import materialize, output_dir, write_table
 
 
 def _pages(spark, base_dir):
@@ -51,31 +51,41 @@ def with_evidence(spark: SparkSession, base_dir: str, contacts: DataFrame) -> Da
     return evidence.video_evidence(contacts, _pages(spark, base_dir))
 
 
+def scored_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Enriched contacts with all their columns plus the video evidence columns."""
+    return with_evidence(spark, base_dir, enrich.enriched(spark, base_dir))
+
+
+EVIDENCE_COLUMNS = ["source_order", "name", "company", "verified", "evidence_source", "evidence",
+                    "evidence_score", "published"]
+PICK_COLUMNS = ["source_order", "name", "company", "evidence_score", "published"]
+
+
 def video_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every enriched contact with video evidence source, score, label and publish date."""
-    return with_evidence(spark, base_dir, enrich.enriched(spark, base_dir))
+    return scored_contacts(spark, base_dir).select(*EVIDENCE_COLUMNS)
 
 
 def backfill_column(spark: SparkSession, base_dir: str) -> DataFrame:
     """Senior contacts whose video link is refilled from the raw appearances."""
     contacts = enrich.senior(spark, base_dir).drop("video_url")
     raw = inputs.appearances(spark, base_dir, ["source_order", "name", "company", "video_url"])
-    return evidence.backfill_video_url(contacts, raw)
+    return evidence.backfill_video_url(contacts, raw).select("source_order", "name", "company", "video_url")
 
 
 def evidence_eligible(spark: SparkSession, base_dir: str, min_score: int = evidence.MIN_SCORE) -> DataFrame:
     """Unverified contacts whose video evidence scores at least ``min_score``."""
-    return evidence.evidence_eligible(video_evidence(spark, base_dir), min_score)
+    return evidence.evidence_eligible(scored_contacts(spark, base_dir), min_score).select(*PICK_COLUMNS)
 
 
 def best_per_company(spark: SparkSession, base_dir: str) -> DataFrame:
     """The best evidence row per company."""
-    return evidence.best_per_company(evidence_eligible(spark, base_dir))
+    return evidence.best_per_company(evidence_eligible(spark, base_dir)).select(*PICK_COLUMNS)
 
 
 def diverse_top_k(spark: SparkSession, base_dir: str, k: int = evidence.TOP_K) -> DataFrame:
     """The best ``k`` evidence picks, at most one per company."""
-    return evidence.diverse_top_k(evidence_eligible(spark, base_dir), k)
+    return evidence.diverse_top_k(evidence_eligible(spark, base_dir), k).select(*PICK_COLUMNS, "rank")
 
 
 def verified_split(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -96,7 +106,7 @@ def _verified_rows(df: DataFrame) -> DataFrame:
 
 def label_provenance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Verified contacts and evidence picks tagged with channel and percent confidence."""
-    scored = video_evidence(spark, base_dir)
+    scored = materialize(scored_contacts(spark, base_dir))
     v = lists.label_verified(_verified_rows(scored))
     p = lists.label_picks(evidence.diverse_top_k(evidence.evidence_eligible(scored)))
     cols = ["source_order", "channel", F.col("evidence_label").alias("evidence"), "confidence_pct"]
@@ -105,7 +115,7 @@ def label_provenance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def evidence_union(spark: SparkSession, base_dir: str) -> DataFrame:
     """All verified contacts followed by the evidence picks, labelled, with positions."""
-    scored = video_evidence(spark, base_dir)
+    scored = materialize(scored_contacts(spark, base_dir))
     picks = evidence.diverse_top_k(evidence.evidence_eligible(scored))
     out = lists.evidence_union(_verified_rows(scored), picks)
     return out.select("source_order", "name", "company", "channel", "confidence_pct", "evidence_score", "position")
@@ -119,7 +129,7 @@ def _merge_inputs(verified: DataFrame, picks: DataFrame):
 
 def priority_merge(spark: SparkSession, base_dir: str, n: int = lists.MERGE_LIMIT) -> DataFrame:
     """Verified contacts then evidence picks, first row per exact name and company, first ``n``."""
-    scored = video_evidence(spark, base_dir)
+    scored = materialize(scored_contacts(spark, base_dir))
     picks = evidence.diverse_top_k(evidence.evidence_eligible(scored))
     cols = ["source_order", "name", "company"]
     first, second = _merge_inputs(_verified_rows(scored).select(*cols), picks.select(*cols, "rank"))
@@ -134,7 +144,7 @@ def _checked_and_scored(spark, base_dir, deep=False):
     checked = sites.verified_contacts(spark, base_dir, deep)
     with_mail = emails.email_enrichment(checked, inputs.suffixes(spark, base_dir),
                                         inputs.preferences(spark, base_dir))
-    return with_evidence(spark, base_dir, with_mail)
+    return materialize(with_evidence(spark, base_dir, with_mail))
 
 
 def evidence_shortlist(spark: SparkSession, base_dir: str, deep: bool = False) -> DataFrame:

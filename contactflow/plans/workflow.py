@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from contactflow.operators import companies, dedup, emails, quality, review, sites, titles
 from contactflow.plans import inputs
 from contactflow.sources import rawcsv
-from contactflow.sources.sinks import output_dir, write_table
+from contactflow.sources.sinks import materialize, output_dir, write_table
 
 
 def _stages(spark: SparkSession, base_dir: str, as_of, deep: bool):
@@ -48,6 +48,8 @@ def contact_shortlist(spark: SparkSession, base_dir: str, n: int = quality.DEFAU
     if target:
         write_table(df, f"{target}/enriched")
         df = spark.read.parquet(f"{target}/enriched")
+    else:
+        df = materialize(df)
     top = quality.tiered_top_n(df, n)
     if target:
         write_table(top.orderBy("source_order"), f"{target}/shortlist")

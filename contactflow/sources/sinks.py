@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from contactflow.session import checkpoint_dir
@@ -56,3 +57,16 @@ def output_dir(spark: SparkSession, out_dir: str | None, job: str, required: boo
     if required:
         raise ValueError(f"{job} needs an output folder: set spark.checkpoint.dir or pass one")
     return None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for a plan that reads it several times.
+
+    With the cluster's shared checkpoint folder set, the rows are written
+    there (``checkpoint``), which also cuts the lineage so a lost executor
+    never recomputes the upstream stages.  Without it the rows are persisted
+    in executor memory and disk.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
