@@ -50,10 +50,8 @@ def host_lower(c) -> Column:
 
 def authority_after_scheme(c) -> Column:
     """Lower-cased text between ``://`` and the next ``/``, ``?`` or ``#``; null without ``://``."""
-    return F.lower(F.nullif(F.regexp_extract(col_or(c), r"://([^/?#]*)", 1), F.lit(""))) \
-        .alias("host") if False else F.when(
-            F.contains(col_or(c), F.lit("://")),
-            F.lower(F.regexp_extract(col_or(c), r"://([^/?#]*)", 1)))
+    return F.when(F.contains(col_or(c), F.lit("://")),
+                  F.lower(F.regexp_extract(col_or(c), r"://([^/?#]*)", 1)))
 
 
 def with_scheme(c) -> Column:
@@ -116,7 +114,7 @@ def resolve(base, ref) -> Column:
     r_has_auth = has_authority(ref)
     r_path = path(ref)
     r_has_query = has_query(ref)
-    r_frag = F.regexp_extract(ref, _URI, 8)
+    r_frag = F.regexp_extract(ref, _URI, 9)
     b_scheme = scheme(base)
     b_auth = authority(base)
     b_path = path(base)
