@@ -32,6 +32,10 @@ TABLE_COLUMNS: dict[str, dict[str, str]] = {
 }
 
 
+#: Tables that grow with the data; the rule tables are small, fixed and broadcast.
+GROWING_TABLES = frozenset({"appearances", "speaker_lines", "page_snapshot", "review_overrides"})
+
+
 class MissingInputError(ValueError):
     """An input table or one of its required columns is absent."""
 
@@ -69,4 +73,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
         out = out.select(*[
             out[c].cast(declared[c]).alias(c) if c in declared else out[c] for c in wanted
         ])
-    return out
+    return spread_small_scan(out) if name in GROWING_TABLES else out
+
+
+def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parquet splits at row-group boundaries, so a file written as one row group
+    is read by one task, and the text rules that follow (regular expressions
+    over names, titles and page bodies) would then run on one core.  Such a
+    scan is redistributed round-robin over ``min_partitions`` (default: the
+    cluster's parallelism).  A large table already has at least that many
+    splits and is left as it is, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if target > 1 and df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

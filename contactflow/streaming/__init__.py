@@ -1,0 +1,7 @@
+"""Streaming jobs.
+
+The contact workflow is a batch over whole tables: each run reads its inputs
+and overwrites its outputs, with no late data and no state carried between
+runs.  New uploads are loaded as a batch by ``plans.raw.raw_contact_load``, so
+this package holds no job.
+"""
