@@ -66,9 +66,9 @@ def dedup_first(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def senior_contacts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Distinct senior contacts; written as a stage table when an output folder is known."""
+    """Distinct senior contacts; written as a stage table."""
     result = senior_contacts_of(appearances(spark, base_dir))
-    target = output_dir(spark, out_dir, "senior_contacts") if out_dir else None
+    target = output_dir(spark, out_dir, "senior_contacts")
     if target:
         write_table(result, f"{target}/senior_contacts")
         return spark.read.parquet(f"{target}/senior_contacts")

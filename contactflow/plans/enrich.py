@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from contactflow.operators import companies, dedup, emails, quality, review, titles
 from contactflow.plans import inputs
-from contactflow.sources.sinks import materialize, output_dir, write_table
+from contactflow.sources.sinks import materialize, output_dir, write_csv, write_table
 
 ENRICHED_COLUMNS = ["source_order", "name", "title", "company", "video_url", "website", "website_source",
                     "domain_note", "domain_confidence", "verified", "verification_source", "verified_at",
@@ -83,11 +83,11 @@ def email_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pattern_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Name, domain, picks and labels tried for every contact that got an address; written when a folder is known."""
+    """Name, domain, picks and labels tried for every contact that got an address; written."""
     work = emails.email_enrichment(_resolved(spark, base_dir), inputs.suffixes(spark, base_dir),
                                    inputs.preferences(spark, base_dir), keep_work_columns=True)
     audit = emails.pattern_audit(work)
-    target = output_dir(spark, out_dir, "pattern_audit") if out_dir else None
+    target = output_dir(spark, out_dir, "pattern_audit")
     if target:
         write_table(audit, f"{target}/pattern_audit")
         return spark.read.parquet(f"{target}/pattern_audit")
@@ -104,10 +104,10 @@ def override_apply(spark: SparkSession, base_dir: str, as_of=inputs.AS_OF) -> Da
 
 
 def override_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Outcome of every review row; unmatched and ignored rows are written for follow-up when a folder is known."""
+    """Outcome of every review row; unmatched and ignored rows are written for follow-up."""
     audit = review.override_audit(inputs.overrides(spark, base_dir),
                                   inputs.appearances(spark, base_dir, ["name", "company"]))
-    target = output_dir(spark, out_dir, "override_audit") if out_dir else None
+    target = output_dir(spark, out_dir, "override_audit")
     if target:
         write_table(audit, f"{target}/override_audit")
         audit = spark.read.parquet(f"{target}/override_audit")
@@ -116,12 +116,11 @@ def override_audit(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 
 def review_sheet_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The review sheet for each distinct senior contact; written as CSV in source order when a folder is known."""
+    """The review sheet for each distinct senior contact; written as CSV in source order."""
     contacts = companies.add_clean_company(senior(spark, base_dir))
     sheet = review.review_sheet(contacts.withColumn("company", F.col("company_clean")))
-    target = output_dir(spark, out_dir, "review_sheet") if out_dir else None
+    target = output_dir(spark, out_dir, "review_sheet")
     if target:
-        from contactflow.sources.sinks import write_csv
         write_csv(sheet, f"{target}/review_sheet", order_by="source_order")
     return sheet
 
@@ -157,10 +156,10 @@ SHORTLIST_COLUMNS = ["source_order", "name", "title", "company", "website", "ver
 
 def tiered_top_n(spark: SparkSession, base_dir: str, n: int = quality.DEFAULT_TARGET,
                  out_dir: str | None = None) -> DataFrame:
-    """The shortlist: best ``n`` contacts tier by tier, in source order; written when a folder is known."""
+    """The shortlist: best ``n`` contacts tier by tier, in source order; written."""
     top = shortlist_of(enriched(spark, base_dir), n)
     result = top.select(*SHORTLIST_COLUMNS).orderBy("source_order")
-    target = output_dir(spark, out_dir, "shortlist") if out_dir else None
+    target = output_dir(spark, out_dir, "shortlist")
     if target:
         write_table(result, f"{target}/shortlist")
         result = spark.read.parquet(f"{target}/shortlist").orderBy("source_order")
@@ -190,10 +189,10 @@ def domain_mismatch_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The quality report as rows; written when a folder is known."""
+    """The quality report as rows; written."""
     df = materialize(enriched(spark, base_dir))
     report = quality.quality_report(df, shortlist_of(df))
-    target = output_dir(spark, out_dir, "quality_report") if out_dir else None
+    target = output_dir(spark, out_dir, "quality_report")
     if target:
         write_table(report, f"{target}/quality_report")
         return spark.read.parquet(f"{target}/quality_report")

@@ -89,9 +89,9 @@ def diverse_top_k(spark: SparkSession, base_dir: str, k: int = evidence.TOP_K) -
 
 
 def verified_split(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every enriched contact tagged verified or unverified; the parts are written as two tables when a folder is known."""
+    """Every enriched contact tagged verified or unverified; the parts are written as two tables."""
     parts = lists.verified_split(enrich.enriched(spark, base_dir))
-    target = output_dir(spark, out_dir, "verified_split") if out_dir else None
+    target = output_dir(spark, out_dir, "verified_split")
     if target:
         write_table(parts, f"{target}/parts")
         parts = spark.read.parquet(f"{target}/parts")
@@ -157,10 +157,10 @@ def evidence_shortlist(spark: SparkSession, base_dir: str, deep: bool = False) -
 def channel_lists(spark: SparkSession, base_dir: str, deep: bool = False, out_dir: str | None = None) -> DataFrame:
     """Verified contacts, top evidence picks, and scored-but-unverified contacts, tagged by ``list``.
 
-    With an output folder the three lists are written as separate tables.
+    The three lists are also written as separate tables.
     """
     scored = _checked_and_scored(spark, base_dir, deep)
-    target = output_dir(spark, out_dir, "channel_lists") if out_dir else None
+    target = output_dir(spark, out_dir, "channel_lists")
     if target:
         write_table(scored, f"{target}/scored")
         scored = spark.read.parquet(f"{target}/scored")

@@ -27,12 +27,13 @@ def source_order_numbering(spark: SparkSession, base_dir: str) -> DataFrame:
 def raw_contact_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Numbered contact rows parsed from raw lines.
 
-    With an output folder the contact table and the wide lines (with their
-    original text) are written; the returned table is the one read back.
+    The contact table and the wide lines (with their original text) are
+    written under ``out_dir`` (default: a new folder under the shared
+    checkpoint folder); the returned table is the one read back.
     """
     lines = inputs.speaker_lines(spark, base_dir)
     contacts = rawcsv.load_contacts(lines)
-    target = output_dir(spark, out_dir, "raw_contact_load") if out_dir else None
+    target = output_dir(spark, out_dir, "raw_contact_load")
     if target:
         write_table(contacts, f"{target}/contacts")
         write_table(rawcsv.bad_rows(lines), f"{target}/wide_rows")

@@ -16,8 +16,17 @@ def _resolved_with_overrides(spark, base_dir, contacts=None):
 
 
 def site_check_eligible(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Contacts with a name and a website that are not yet verified."""
-    df = _resolved_with_overrides(spark, base_dir)
+    """Contacts with a name and a website that the review sheet did not verify.
+
+    The review state is matched on each appearance's own name and company (as
+    typed in the raw list) and joined to its resolved website by
+    ``source_order``.
+    """
+    contacts = inputs.appearances(spark, base_dir)
+    resolved = enrich.websites_of(spark, base_dir, contacts)
+    reviewed = review.override_apply(contacts.select("source_order", "name", "company"),
+                                     inputs.overrides(spark, base_dir), inputs.AS_OF)
+    df = resolved.join(reviewed.select("source_order", "verified"), "source_order")
     return sites.site_check_eligible(df).select("source_order", "name", "website")
 
 

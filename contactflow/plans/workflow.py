@@ -37,14 +37,11 @@ def _stages(spark: SparkSession, base_dir: str, as_of, deep: bool):
 
 def contact_shortlist(spark: SparkSession, base_dir: str, n: int = quality.DEFAULT_TARGET,
                       as_of=inputs.AS_OF, deep: bool = False, out_dir: str | None = None) -> DataFrame:
-    """Raw lines to the tiered top ``n`` with e-mail guesses; the report is written beside it.
-
-    Without an output folder only the shortlist is returned.
-    """
+    """Raw lines to the tiered top ``n`` with e-mail guesses; the report is written beside it."""
     df = None
     for _, step in _stages(spark, base_dir, as_of, deep):
         df = step(df)
-    target = output_dir(spark, out_dir, "contact_shortlist") if out_dir else None
+    target = output_dir(spark, out_dir, "contact_shortlist")
     if target:
         write_table(df, f"{target}/enriched")
         df = spark.read.parquet(f"{target}/enriched")
