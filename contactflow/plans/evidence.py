@@ -117,7 +117,9 @@ def evidence_union(spark: SparkSession, base_dir: str) -> DataFrame:
     """All verified contacts followed by the evidence picks, labelled, with positions."""
     scored = materialize(scored_contacts(spark, base_dir))
     picks = evidence.diverse_top_k(evidence.evidence_eligible(scored))
-    out = lists.evidence_union(_verified_rows(scored), picks)
+    # Verified rows carry only their enriched columns; evidence columns are the picks'.
+    verified = _verified_rows(scored).drop("evidence_score", "evidence", "evidence_source", "published")
+    out = lists.evidence_union(verified, picks)
     return out.select("source_order", "name", "company", "channel", "confidence_pct", "evidence_score", "position")
 
 
