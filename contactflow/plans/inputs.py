@@ -24,7 +24,8 @@ def speaker_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def snapshot(spark: SparkSession, base_dir: str, with_html: bool = True) -> DataFrame:
     cols = ["url", "attempt", "status", "final_url", "fetched_at"] + (["html"] if with_html else [])
-    return read_table(spark, base_dir, "page_snapshot", cols)
+    # Page bodies are parsed by regular expressions, so their scan is spread over the cores.
+    return read_table(spark, base_dir, "page_snapshot", cols, spread=with_html)
 
 
 def overrides(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,10 +32,6 @@ TABLE_COLUMNS: dict[str, dict[str, str]] = {
 }
 
 
-#: Tables that grow with the data; the rule tables are small, fixed and broadcast.
-GROWING_TABLES = frozenset({"appearances", "speaker_lines", "page_snapshot", "review_overrides"})
-
-
 class MissingInputError(ValueError):
     """An input table or one of its required columns is absent."""
 
@@ -53,12 +49,13 @@ def require_columns(df: DataFrame, columns, what: str) -> None:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str,
-               columns: list[str] | None = None) -> DataFrame:
+               columns: list[str] | None = None, spread: bool = False) -> DataFrame:
     """Read one input table, checked against :data:`TABLE_COLUMNS`.
 
     ``columns`` restricts the projection (default: the table's declared
     columns), which keeps wide columns such as page bodies out of jobs that do
-    not need them.
+    not need them.  ``spread`` asks for :func:`spread_small_scan`, for scans
+    followed by heavy per-row work.
     """
     path = table_path(base_dir, name)
     try:
@@ -73,7 +70,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
         out = out.select(*[
             out[c].cast(declared[c]).alias(c) if c in declared else out[c] for c in wanted
         ])
-    return spread_small_scan(out) if name in GROWING_TABLES else out
+    return spread_small_scan(out) if spread else out
 
 
 def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
