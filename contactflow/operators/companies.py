@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.functions.text import EN_DASH, clean_company, slug
+from contactflow.sources.sinks import materialize
 
 #: Rule tables up to this many rows are broadcast to the company side; larger
 #: dictionaries are matched by an exact substring equi-join instead.
@@ -175,19 +176,33 @@ def resolve_website(contacts: DataFrame, rules: DataFrame, snapshot: DataFrame,
     First case wins: no company information; the dictionary URL is live on
     the first attempt; it is live on a later attempt; the slug guess
     ``https://www.<slug>.com`` is live; not found.  The company column is
-    replaced by its cleaned form.  Work is done per distinct cleaned company
-    and joined back to the contacts.
+    replaced by its cleaned form.
+
+    All work is done once per distinct company text: the cleaning rules per
+    distinct raw text, the dictionary and the fetch log per distinct cleaned
+    company.  The result is joined back to the contacts on the raw text
+    (null matching null); a firm that holds a large share of all contacts is
+    one row of that table, and AQE broadcasts it or splits the skewed side
+    at run time.
     """
-    with_clean = add_clean_company(contacts, company_col)
-    companies = add_slug_columns(with_clean.select("company_clean").where(F.col("company_clean").isNotNull())
+    # Saved once: filters on the cleaned name (written here or inferred from the
+    # joins below) would otherwise be pushed through the distinct and re-run the
+    # cleaning rules on every contact row.
+    raw = materialize(contacts.select(F.col(company_col).alias("_raw")).distinct()
+                      .withColumn("company_clean", clean_company(F.col("_raw"))))
+    companies = add_slug_columns(raw.select("company_clean").where(F.col("company_clean").isNotNull())
                                  .distinct())
-    mapped = dictionary_domains(companies, rules)
+    best = (rule_matches(companies.select("company_clean"), rules)
+            .groupBy("company_clean")
+            .agg(F.min(F.struct("priority", "domain")).alias("_r")))
     live = url_liveness(snapshot).select("url", "live", "attempt", "final_url")
     m = live.select(F.col("url").alias("mapped_url"), F.col("live").alias("m_live"),
                     F.col("attempt").alias("m_attempt"), F.col("final_url").alias("m_final"))
     s = live.select(F.col("url").alias("slug_url"), F.col("live").alias("s_live"),
                     F.col("final_url").alias("s_final"))
-    per_company = (companies.join(mapped.select("company_clean", "mapped_url"), "company_clean", "left")
+    per_company = (companies.join(best, "company_clean", "left")
+                   .withColumn("mapped_url", F.when(F.col("_r.domain").isNotNull(),
+                                                    F.concat(F.lit("https://"), F.col("_r.domain"))))
                    .join(m, "mapped_url", "left")
                    .join(s, "slug_url", "left"))
     no_info = (F.col("company_clean") == "") | (F.col("company_clean") == EN_DASH)
@@ -204,7 +219,6 @@ def resolve_website(contacts: DataFrame, rules: DataFrame, snapshot: DataFrame,
          .when(s_ok, F.lit("verified_from_slug"))
          .otherwise(F.lit(NOT_FOUND[0])).alias("domain_note"),
     )
-    joined = with_clean.join(resolved, "company_clean", "left")
     note = F.coalesce(F.col("domain_note"), F.lit(NO_COMPANY[0]))
     website = F.when(F.col("company_clean").isNotNull(), F.col("_website"))
     source = (F.when(note == NO_COMPANY[0], F.lit(NO_COMPANY[2]))
@@ -213,12 +227,16 @@ def resolve_website(contacts: DataFrame, rules: DataFrame, snapshot: DataFrame,
     confidence = (F.when(note.isin("mapped_known_domain", "verified_from_mapping"), F.lit("high"))
                   .when(note == "verified_from_slug", F.lit("medium"))
                   .otherwise(F.lit("low")))
+    per_raw = raw.join(resolved, "company_clean", "left").select(
+        "_raw", "company_clean", website.alias("_site"), source.alias("_source"),
+        note.alias("_note"), confidence.alias("_confidence"))
     out_cols = [c for c in contacts.columns if c not in
                 ("website", "website_source", "domain_note", "domain_confidence")]
+    joined = contacts.join(per_raw, contacts[company_col].eqNullSafe(per_raw["_raw"]), "left")
     return joined.select(
-        *[F.col("company_clean").alias(company_col) if c == company_col else F.col(c) for c in out_cols],
-        website.alias("website"), source.alias("website_source"),
-        note.alias("domain_note"), confidence.alias("domain_confidence"),
+        *[F.col("company_clean").alias(company_col) if c == company_col else contacts[c] for c in out_cols],
+        F.col("_site").alias("website"), F.col("_source").alias("website_source"),
+        F.col("_note").alias("domain_note"), F.col("_confidence").alias("domain_confidence"),
     )
 
 

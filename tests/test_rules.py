@@ -195,6 +195,8 @@ NAMES = [
     ("Cy O'Tarn", "cy.otarn", "cotarn", 5),
     ("D'Arcy O'Tarn", "dtarn", None, 1),
     ("—", None, None, 0),
+    (None, None, None, 0),
+    ("", None, None, 0),
 ]
 
 
