@@ -17,7 +17,7 @@ CONTACT_COLUMNS = ["source_order", "name", "title", "company", "video_url"]
 
 
 def appearances(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
-    return read_table(spark, base_dir, "appearances", columns or CONTACT_COLUMNS)
+    return read_table(spark, base_dir, "appearances", columns or CONTACT_COLUMNS, spread=True)
 
 
 def senior_contacts_of(contacts: DataFrame) -> DataFrame:

@@ -1,4 +1,10 @@
-"""Input tables of the contact workflow, read with only the columns a job needs."""
+"""Input tables of the contact workflow, read with only the columns a job needs.
+
+Contacts, raw upload lines and page bodies go through regular expressions row
+by row, so their scans are spread over the cores when the files give fewer
+splits than that (``spread=True``); the review sheet, the fetch log without
+bodies and the small rule tables are read as they are.
+"""
 
 from __future__ import annotations
 
@@ -15,16 +21,15 @@ AS_OF = dt.date(2026, 7, 1)
 
 
 def appearances(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
-    return read_table(spark, base_dir, "appearances", columns or CONTACT_COLUMNS)
+    return read_table(spark, base_dir, "appearances", columns or CONTACT_COLUMNS, spread=True)
 
 
 def speaker_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "speaker_lines")
+    return read_table(spark, base_dir, "speaker_lines", spread=True)
 
 
 def snapshot(spark: SparkSession, base_dir: str, with_html: bool = True) -> DataFrame:
     cols = ["url", "attempt", "status", "final_url", "fetched_at"] + (["html"] if with_html else [])
-    # Page bodies are parsed by regular expressions, so their scan is spread over the cores.
     return read_table(spark, base_dir, "page_snapshot", cols, spread=with_html)
 
 
