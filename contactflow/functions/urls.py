@@ -48,12 +48,6 @@ def host_lower(c) -> Column:
     return F.lower(host)
 
 
-def authority_after_scheme(c) -> Column:
-    """Lower-cased text between ``://`` and the next ``/``, ``?`` or ``#``; null without ``://``."""
-    return F.when(F.contains(col_or(c), F.lit("://")),
-                  F.lower(F.regexp_extract(col_or(c), r"://([^/?#]*)", 1)))
-
-
 def with_scheme(c) -> Column:
     """Trimmed URL with ``https://`` prepended unless it starts with ``http``."""
     t = F.trim(col_or(c))
