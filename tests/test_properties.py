@@ -3,7 +3,6 @@ brute-force equality for numbering and list merging on generated inputs."""
 
 from __future__ import annotations
 
-
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
