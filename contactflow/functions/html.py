@@ -32,11 +32,37 @@ _HIDDEN = r"(?is)<!--.*?(-->|$)|<script\b[^>]*>.*?(</script\s*>|$)|<style\b[^>]*
 _TAG = r"(?s)<[/!?]?[A-Za-z][^>]*>|<![^>]*>"
 
 
+#: Numeric references above U+00FF that text commonly uses, with their character.
+NUMERIC_ENTITIES = {
+    "&#8211;": "–", "&#8212;": "—", "&#8216;": "‘", "&#8217;": "’", "&#8220;": "“",
+    "&#8221;": "”", "&#8226;": "•", "&#8230;": "…", "&#x2013;": "–", "&#x2014;": "—",
+    "&#x2018;": "‘", "&#x2019;": "’", "&#x201C;": "“", "&#x201D;": "”", "&#x2026;": "…",
+}
+
+
+def _decode_latin1_references(s: Column, pattern: str, prefix: str, base: int) -> Column:
+    """Replace numeric references to U+0000..U+00FF (decimal or hex digits) by their character."""
+    codes = F.array_distinct(F.regexp_extract_all(s, F.lit(pattern), 1))
+
+    def step(acc, digits):
+        code = F.conv(digits, base, 10).cast("int")
+        return F.when(code < 256, F.replace(acc, F.concat(F.lit(prefix), digits, F.lit(";")), F.chr(code))) \
+            .otherwise(acc)
+
+    return F.aggregate(codes, s, step)
+
+
 def decode_entities(c) -> Column:
-    """Decode the entities of :data:`NAMED_ENTITIES`; ``&amp;`` last, so it is decoded once."""
+    """Decode the named entities of :data:`NAMED_ENTITIES`, numeric references to
+    Latin-1 characters and those of :data:`NUMERIC_ENTITIES`; ``&amp;`` last, so it is
+    decoded once."""
     s = col_or(c)
     for ent, ch in NAMED_ENTITIES.items():
         s = F.replace(s, F.lit(ent), F.lit(ch))
+    for ent, ch in NUMERIC_ENTITIES.items():
+        s = F.replace(s, F.lit(ent), F.lit(ch))
+    s = _decode_latin1_references(s, r"&#([0-9]{1,3});", "&#", 10)
+    s = _decode_latin1_references(s, r"&#x([0-9A-Fa-f]{1,2});", "&#x", 16)
     return F.replace(s, F.lit("&amp;"), F.lit("&"))
 
 

@@ -409,3 +409,10 @@ def test_video_page_fields_from_meta_and_jsonld(spark):
 def test_page_text_function_folds_to_ascii(spark):
     df = spark.createDataFrame([("<p>Łucja   Ægir&nbsp;Søren “Oren”</p>",)], "h string")
     assert df.select(page_text(F.col("h")).alias("t")).first()["t"] == 'lucja aegir soren "oren"'
+
+
+def test_numeric_references_are_decoded(spark):
+    # Made-up page text with decimal, hex and typographic numeric references.
+    df = spark.createDataFrame([("<p>Ren&#233;e O&#8217;Tarn &#x41;da &amp;#233; &#9731;</p>",)], "h string")
+    # A reference above U+00FF outside the table stays as written.
+    assert df.select(page_text(F.col("h")).alias("t")).first()["t"] == "renee o'tarn ada &#233; &#9731;"
