@@ -72,13 +72,23 @@ def link_targets(url_col: str = "url", html_col: str = "html", limit: int = NORM
     return F.slice(F.array_distinct(F.transform(kept, lambda a: a["target"])), 1, limit)
 
 
-def page_links(snapshot: DataFrame, limit: int = NORMAL.links_per_page) -> DataFrame:
-    """Edge table ``url, link_pos, target`` of live pages with a body (links mined before the shuffle)."""
-    pages = companies.live_pages(snapshot, {"links": link_targets(limit=limit)})
+def site_pages(snapshot: DataFrame, limit: int = NORMAL.links_per_page) -> DataFrame:
+    """``url, links, text`` of live pages with a body, both derived in one pass over the bodies."""
+    return companies.live_pages(snapshot, {"links": link_targets(limit=limit),
+                                           "text": page_text(F.col("html"))})
+
+
+def links_of(pages: DataFrame) -> DataFrame:
+    """Edge table ``url, link_pos, target`` from pages carrying a ``links`` array."""
     return (pages.select("url", F.posexplode("links").alias("link_pos", "target"))
             .withColumn("link_pos", (F.col("link_pos") + 1).cast("int")))
 
 
+def page_links(snapshot: DataFrame, limit: int = NORMAL.links_per_page) -> DataFrame:
+    """Edge table ``url, link_pos, target`` of live pages with a body (links mined before the shuffle)."""
+    return links_of(companies.live_pages(snapshot, {"links": link_targets(limit=limit)}))
+
+
 def page_texts(snapshot: DataFrame) -> DataFrame:
     """``url, text``: lower-case ASCII visible text of live pages with a body."""
     return companies.live_pages(snapshot, {"text": page_text(F.col("html"))})
@@ -149,9 +159,10 @@ def site_verification(df: DataFrame, snapshot: DataFrame, as_of, deep: bool = Fa
 
     eligible = add_name_parts(site_check_eligible(df).select("source_order", "name", "website"))
     seeds = seed_urls(eligible, deep)
-    links = page_links(snapshot, budget(deep).links_per_page)
-    visits = visit_budget(seeds, links, deep)
-    texts = page_texts(snapshot)
+    # Links and text come from one pass over the page bodies; both uses share its shuffle.
+    pages = site_pages(snapshot, budget(deep).links_per_page)
+    visits = visit_budget(seeds, links_of(pages), deep)
+    texts = pages.select("url", "text")
     hits = (name_mentions(eligible, visits, texts)
             .where("mentioned")
             .groupBy("source_order")

@@ -61,10 +61,10 @@ def name_mention_join(spark: SparkSession, base_dir: str, deep: bool = False) ->
     contacts = emails.add_name_parts(
         enrich.websites_of(spark, base_dir, inputs.appearances(spark, base_dir))
         .where(F.col("website").isNotNull()).select("source_order", "name", "website"))
-    snap = inputs.snapshot(spark, base_dir)
+    pages = sites.site_pages(inputs.snapshot(spark, base_dir), sites.budget(deep).links_per_page)
     seeds = sites.seed_urls(contacts.select("website"), deep)
-    visits = sites.visit_budget(seeds, sites.page_links(snap, sites.budget(deep).links_per_page), deep)
-    return sites.name_mentions(contacts, visits, sites.page_texts(snap)).select("source_order", "url", "mentioned")
+    visits = sites.visit_budget(seeds, sites.links_of(pages), deep)
+    return sites.name_mentions(contacts, visits, pages.select("url", "text")).select("source_order", "url", "mentioned")
 
 
 def site_verification(spark: SparkSession, base_dir: str, deep: bool = False) -> DataFrame:
