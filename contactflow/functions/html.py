@@ -61,8 +61,10 @@ def decode_entities(c) -> Column:
         s = F.replace(s, F.lit(ent), F.lit(ch))
     for ent, ch in NUMERIC_ENTITIES.items():
         s = F.replace(s, F.lit(ent), F.lit(ch))
-    s = _decode_latin1_references(s, r"&#([0-9]{1,3});", "&#", 10)
-    s = _decode_latin1_references(s, r"&#x([0-9A-Fa-f]{1,2});", "&#x", 16)
+    # The array fold below is interpreted, so it only runs on text that has a reference.
+    numeric = _decode_latin1_references(_decode_latin1_references(s, r"&#([0-9]{1,3});", "&#", 10),
+                                        r"&#x([0-9A-Fa-f]{1,2});", "&#x", 16)
+    s = F.when(F.contains(s, F.lit("&#")), numeric).otherwise(s)
     return F.replace(s, F.lit("&amp;"), F.lit("&"))
 
 
