@@ -7,7 +7,7 @@ session time, and a checkpoint folder taken from the cluster's own setting.
 
 from __future__ import annotations
 
-import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -53,14 +53,21 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the cluster's checkpoint folder, or ``fallback`` when none is set.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder for intermediate tables, which every executor can reach.
 
-    ``fallback`` is meant for tests and single-machine runs only.
+    This is the cluster's checkpoint folder.  Without one it is the warehouse
+    folder, unless the session runs on several machines and that folder is
+    local: each executor would then write to its own disk and later reads
+    would miss rows, so this raises instead.
     """
-    existing = checkpoint_dir(spark)
-    if existing:
-        return existing
-    os.makedirs(fallback, exist_ok=True)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return spark.sparkContext.getCheckpointDir()
+    checkpoints = checkpoint_dir(spark)
+    if checkpoints:
+        return checkpoints.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    one_machine = re.match(r"local(\[|$)", spark.sparkContext.master)
+    if not one_machine and re.match(r"file:|/|(?![a-z0-9+.-]+:)", warehouse):
+        raise ValueError(
+            f"intermediate tables need a folder that all executors share, and {warehouse} is local: "
+            "set spark.checkpoint.dir, or pass an output folder")
+    return warehouse

@@ -11,7 +11,7 @@ import tempfile
 
 import pytest
 
-from contactflow.session import build_session, ensure_checkpoint_dir
+from contactflow.session import build_session
 
 TABLES = ("appearances", "speaker_lines", "page_snapshot", "review_overrides",
           "domain_rules", "email_preferences", "public_suffixes")
@@ -44,6 +44,6 @@ def scratch() -> str:
 def spark(scratch):
     session = build_session(app_name="contactflow-tests", master="local[4]", shuffle_partitions=4)
     session.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(session, os.path.join(scratch, "checkpoints"))
+    session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
