@@ -26,6 +26,8 @@ SEPARATOR = struct.pack("<II", SKIPPED_MAGIC, 0).decode("ascii")
 #: Payloads of fewer bytes are always stored whole.
 LEAST_SHARED = 1000
 VERSION = b"WARC/1.1"
+#: Bytes given to the decoder at once.
+PIECE = 1 << 13
 
 RECORD = "page_id {page_id}, url string, payload_bytes long, payload_digest string, record_type string, refers_to {page_id}, payload binary"
 
@@ -146,12 +148,14 @@ def read_records(archive: bytes) -> Iterator[dict]:
                 unpacker = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(bytes(view[8:8 + size])))
             at += 8 + size
             continue
-        frame = unpacker.decompressobj()
-        record = frame.decompress(view[at:])
-        if not frame.eof:
-            raise ValueError("the archive ends within a frame")
-        at = len(view) - len(frame.unused_data)
-        yield decode_record(record)
+        frame, parts = unpacker.decompressobj(), []
+        while not frame.eof:  # in pieces, as what follows a frame is copied
+            if at == len(view):
+                raise ValueError("the archive ends within a frame")
+            parts.append(frame.decompress(view[at:at + PIECE]))
+            at = min(at + PIECE, len(view))
+        at -= len(frame.unused_data)
+        yield decode_record(b"".join(parts))
 
 
 def read_archives(spark: SparkSession, path: str, page_id: str = "long", payload: bool = True) -> DataFrame:
