@@ -110,15 +110,14 @@ def _page(urn: str) -> int | None:
     return None if value == "None" else int(value)
 
 
-def write_archives(pages: DataFrame, path: str, archive_bytes: int = 1 << 26) -> None:
+def write_archives(pages: DataFrame, path: str) -> None:
     """Write a record for each row of ``pages`` (page_id, url, html) to archives under ``path``.
 
-    Archives hold about ``archive_bytes`` of payload each.  A null body is empty
-    and a null URL is written as an empty one.
+    Each task writes one archive, so archives are as large as the session's
+    input splits or shuffled partitions.  A null body is empty, and a null URL
+    is written as an empty one.
     """
     dictionary = train_dictionary(pages)
-    total = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
-    archives = max(1, total // archive_bytes, min(pages.sparkSession.sparkContext.defaultParallelism, total >> 20))
 
     def encode(batches):
         known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
@@ -131,8 +130,7 @@ def write_archives(pages: DataFrame, path: str, archive_bytes: int = 1 << 26) ->
                       for r in batch.to_pylist()]
             yield pa.RecordBatch.from_pydict({"frame": pa.array(frames, pa.binary())})
 
-    # Bodies of revisits aren't stored, so this doesn't move them.
-    (with_roles(pages).repartition(archives, "page_id").mapInArrow(encode, "frame binary")
+    (with_roles(pages).mapInArrow(encode, "frame binary")
      .select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path))
 
 
