@@ -21,6 +21,8 @@ from contactflow.llm.words import word_tables
 BUCKETS = 1 << 16
 LONGEST = 3
 UNDETERMINED = "und"
+#: Bytes of text whose n-grams are held at once.
+SLICE = 1 << 21
 
 
 class LanguageModel(NamedTuple):
@@ -67,7 +69,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: i
         for batch in batches:
             of_text = np.array([place[x] for x in batch.column("lang").to_pylist()], np.int64)
             done = 0
-            for table in word_tables(batch.column("text")):
+            for table in word_tables(batch.column("text"), SLICE):
                 texts = len(table.starts) - 1
                 of_word = np.repeat(of_text[done:done + texts], np.diff(table.starts))
                 done += texts
@@ -100,7 +102,7 @@ def predict(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     def likeliest(texts: pa.Array) -> pa.Array:
         names, log_prior, log_prob = sent.value
         best, sure = [], []
-        for table in word_tables(texts):
+        for table in word_tables(texts, SLICE):
             lettered = pc.match_substring_regex(table.distinct, r"\p{L}").to_numpy(zero_copy_only=False)
             known = table.per_text(lettered.astype(np.int64)) > 0
             if not names:

@@ -11,6 +11,7 @@ pieces of each length and gives every piece the place the plan has for it.
 
 from __future__ import annotations
 
+import struct
 from collections import Counter
 from functools import lru_cache
 
@@ -44,7 +45,7 @@ def word_ids(tokenizer: str) -> WordCache:
             return cache[word[:-1]] + cache[word[-1]]
         else:
             ids = encoder.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     cache = WordCache(encode)
     return cache

@@ -43,7 +43,7 @@ def word_tables(texts: pa.Array, size: int = 1 << 22) -> Iterator[Words]:
 class WordCache(dict):
     """Results by word, found by ``of`` when first asked for; starts anew when it is full."""
 
-    def __init__(self, of, most: int = 1_000_000):
+    def __init__(self, of, most: int = 500_000):
         super().__init__()
         self.of, self.most = of, most
 
