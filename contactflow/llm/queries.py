@@ -30,8 +30,7 @@ def held_out(doc_id: Column) -> Column:
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every document for toxicity with a lexicon learned from the labelled documents that aren't held out."""
     docs = _table(spark, base_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, base_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    lexicon = toxicity.fit(docs.join(labels, "doc_id"))
+    lexicon = toxicity.fit(docs, _table(spark, base_dir, "labels").where(~held_out(F.col("doc_id"))))
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.score(spark, lexicon, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 

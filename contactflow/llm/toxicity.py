@@ -118,18 +118,21 @@ def _choose(terms: list[tuple[str, int, int]], toxic: int, clean: int, least: fl
     return weights
 
 
-def fit(labelled: DataFrame, exceptions: tuple[str, ...] = (), per_label: int = 4000, least: float = 0.7) -> Lexicon:
-    """Learn a lexicon from ``labelled`` (text, toxic), using about ``per_label`` texts of each label, chosen by hash.
-
-    Exception phrases are the given ones and those pairs of neighbouring words
-    around an entry that only clean texts hold.  Rows without text or label are
-    not used; with no toxic text every score is 0.
+def fit(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = (), per_label: int = 4000, least: float = 0.7) -> Lexicon:
+    """Learn a lexicon from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
+
+    About ``per_label`` documents of each label are used, chosen by a hash of
+    their id, so that only their texts are moved.  Exception phrases are the
+    given ones and those pairs of neighbouring words around an entry that only
+    clean texts hold.  Rows without text or label are not used; with no toxic
+    text every score is 0.
     """
-    usable = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).dropna()
+    usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
     sizes = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     share = F.when(F.col("toxic") == 1, per_label / max(1, sizes.get(1, 0))).otherwise(per_label / max(1, sizes.get(0, 0)))
-    sample = save(usable.where(drawn < share).distinct(), "labelled")
+    chosen = F.broadcast(usable.where(drawn < share))  # 2 * per_label rows or so
+    sample = save(docs.select("doc_id", "text").dropna().join(chosen, "doc_id").select("text", "toxic").distinct(), "labelled")
     toxic, clean = (sample.where(F.col("toxic") == k).count() for k in (1, 0))
     given = tuple(fold(x) for x in exceptions)
 
