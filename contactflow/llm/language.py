@@ -120,5 +120,6 @@ def predict(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
         return pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(np.concatenate([*sure, []]))],
                                           ["lang_pred", "score"])
 
-    return likeliest(text)
+    # Else a filter on the result would have Spark predict twice.
+    return likeliest.asNondeterministic()(text)
 

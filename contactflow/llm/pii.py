@@ -211,18 +211,22 @@ def personal_data(spark: SparkSession, detector: Detector, text: Column) -> Colu
     return spans(text)
 
 
-def redact(text: Column, spans: Column) -> Column:
+def masked(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
     """The text with each span replaced by its kind in brackets, such as ``[EMAIL]``; overlapping spans become one."""
+    parts, at = [], 0
+    for kind, start, end, _ in spans:
+        if start >= at:
+            parts += [text[at:start], f"[{kind.upper()}]"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def redacted(spark: SparkSession, detector: Detector, text: Column) -> Column:
+    """Each text with its personal data masked; null stays null."""
+    sent = spark.sparkContext.broadcast(detector)
+
     @F.arrow_udf("string")
-    def masked(texts: pa.Array, found: pa.Array) -> pa.Array:
-        done = []
-        for text, spans in zip(texts.to_pylist(), found.to_pylist()):
-            parts, at = [], 0
-            for s in spans or []:
-                if s["start"] >= at:
-                    parts += [text[at:s["start"]], f"[{s['kind'].upper()}]"]
-                at = max(at, s["end"])
-            done.append("".join([*parts, text[at:]]) if spans else text)
-        return pa.array(done, pa.string())
-
-    return F.when(F.size(spans) > 0, masked(text, spans)).otherwise(text)
+    def clean(texts: pa.Array) -> pa.Array:
+        return pa.array([t and masked(t, find(t, sent.value)) for t in texts.to_pylist()], pa.string())
+
+    return clean(text)

@@ -31,9 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    found = docs.withColumn("_spans", pii.personal_data(spark, pii.fit(docs), F.col("text")))
-    return (found.withColumn("text", pii.redact(F.col("text"), F.col("_spans"))).drop("_spans")
-            .withColumn("n_chars", F.char_length("text").cast("long")))
+    clean = docs.withColumn("text", pii.redacted(spark, pii.fit(docs), F.col("text")))
+    return clean.withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
