@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contactflow.llm.storage import send_fewer_rows
 from contactflow.llm.words import word_tables
 
 BUCKETS = 1 << 16
@@ -58,6 +59,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: i
     Spark; one row of counts per language and task comes back.  Without any
     usable row the model has no language.
     """
+    send_fewer_rows(docs.sparkSession)
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))]) if sizes else None

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from contactflow.llm.storage import save
+from contactflow.llm.storage import save, send_fewer_rows
 from contactflow.llm.words import WordCache, word_tables
 
 Pattern = tuple[int, list[tuple[int, int]]]  # sequences of this kind, and (length, pieces) in each
@@ -60,6 +60,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_
     ``place`` the number of the piece among those of its length and task.  A
     null text is empty and gives the end id alone.
     """
+    send_fewer_rows(docs.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches):

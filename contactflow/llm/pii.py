@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.llm import boosting
+from contactflow.llm.storage import send_fewer_rows
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind: string, start: int, end: int, base: boolean>>"
@@ -150,6 +151,7 @@ def fit(docs: DataFrame, text: str = "text", most_texts: int = 20_000, precision
     probability from which on at least ``precision`` of the held-out examples
     are right; a kind that never gets there adds no spans.
     """
+    send_fewer_rows(docs.sparkSession)
     likely = docs.select(F.col(text).alias("text")).where(F.col("text").rlike(r"[0-9]{3}|@"))
     share = min(1.0, most_texts / max(1, likely.count()))
 

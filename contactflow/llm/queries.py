@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.llm import embedding_dedup, language, mixing, packing, pii, simhash, syncmers, token_counts, toxicity, warc
-from contactflow.llm.storage import new_folder, save
+from contactflow.llm.storage import new_folder, save, send_fewer_rows
 
 CAPACITY = 4096
 
@@ -58,6 +58,7 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def token_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many greedy word pieces each document has."""
+    send_fewer_rows(spark)
     docs = _table(spark, base_dir, "documents")
     return docs.select("doc_id", token_counts.token_count(F.col("text"), tokenizer_file()).alias("n_tokens"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from contactflow.llm.blocks import deal_blocks
 from contactflow.llm.components import components, join_roots
-from contactflow.llm.storage import save
+from contactflow.llm.storage import save, send_fewer_rows
 
 #: Reference fingerprints, drawn once with a fixed seed.
 PIVOTS = np.random.default_rng(11).integers(0, 1 << 63, 12, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -128,6 +128,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     row.  A row with a null doc_id takes part under its text's other copies and
     gets their component, or null if it has none.
     """
+    send_fewer_rows(docs.sparkSession)
     prints = save(docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), words).alias("fingerprint")), "simhash")
     return (prints.join(link_groups(prints, max_bits), "fingerprint", "left")
             .select("doc_id", "fingerprint", "component_id"))

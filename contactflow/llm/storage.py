@@ -23,3 +23,10 @@ def save(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def send_fewer_rows(spark: SparkSession, rows: int = 2000) -> None:
+    """Have Spark send Python at most this many rows at once: each holds a whole text, which can be long."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, str(rows))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactflow.llm.storage import save
+from contactflow.llm.storage import save, send_fewer_rows
 
 #: Characters of other alphabets that look like these letters.
 LOOKALIKES = {
@@ -127,6 +127,7 @@ def fit(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = (), pe
     clean texts hold.  Rows without text or label are not used; with no toxic
     text every score is 0.
     """
+    send_fewer_rows(docs.sparkSession)
     usable = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
     sizes = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from contactflow.llm.storage import send_fewer_rows
+
 #: Magic numbers of the dictionary's frame and of the empty frames between records.
 DICTIONARY_MAGIC, SKIPPED_MAGIC = 0x184D2A5D, 0x184D2A50
 SEPARATOR = struct.pack("<II", SKIPPED_MAGIC, 0).decode("ascii")
@@ -117,6 +119,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     input splits or shuffled partitions.  A null body is empty, and a null URL
     is written as an empty one.
     """
+    send_fewer_rows(pages.sparkSession)
     dictionary = train_dictionary(pages)
 
     def encode(batches):
