@@ -11,7 +11,7 @@ Layout:
 * ``functions`` - reusable Column expressions (text keys, ASCII folding, URLs, HTML)
 * ``operators`` - the data operators (title filter, dedup, websites, e-mails, ...)
 * ``plans``     - end-to-end jobs that read tables from a folder and chain operators
-* ``streaming`` - empty: the workflow is a batch over whole tables
+* ``llm``       - operators that prepare text corpora for language-model training
 """
 
 __all__ = ["session"]

@@ -11,61 +11,40 @@ markup can read differently from a browser's DOM.
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from contactflow.functions.text import col_or, fold_ascii, squeeze, strip_ws
 
-#: Named entities decoded in page text, with the character each stands for.
-NAMED_ENTITIES = {
-    "&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'",
-    "&#39;": "'", "&#34;": '"', "&middot;": "·", "&copy;": "©",
-    "&reg;": "®", "&trade;": "™", "&hellip;": "…", "&ndash;": "–",
-    "&mdash;": "—", "&lsquo;": "‘", "&rsquo;": "’", "&ldquo;": "“",
-    "&rdquo;": "”", "&bull;": "•", "&eacute;": "é", "&egrave;": "è",
-    "&aacute;": "á", "&oacute;": "ó", "&uuml;": "ü", "&ouml;": "ö",
-    "&auml;": "ä", "&ccedil;": "ç", "&ntilde;": "ñ",
-}
+#: The standard named character references that end in a semicolon.
+NAMED_REFERENCES = {name[:-1]: char for name, char in html5.items() if name.endswith(";")}
 
 #: Elements whose content is not visible text, and comments.
 _HIDDEN = r"(?is)<!--.*?(-->|$)|<script\b[^>]*>.*?(</script\s*>|$)|<style\b[^>]*>.*?(</style\s*>|$)"
 _TAG = r"(?s)<[/!?]?[A-Za-z][^>]*>|<![^>]*>"
 
 
-#: Numeric references above U+00FF that text commonly uses, with their character.
-NUMERIC_ENTITIES = {
-    "&#8211;": "–", "&#8212;": "—", "&#8216;": "‘", "&#8217;": "’", "&#8220;": "“",
-    "&#8221;": "”", "&#8226;": "•", "&#8230;": "…", "&#x2013;": "–", "&#x2014;": "—",
-    "&#x2018;": "‘", "&#x2019;": "’", "&#x201C;": "“", "&#x201D;": "”", "&#x2026;": "…",
-}
-
-
-def _decode_latin1_references(s: Column, pattern: str, prefix: str, base: int) -> Column:
-    """Replace numeric references to U+0000..U+00FF (decimal or hex digits) by their character."""
-    codes = F.array_distinct(F.regexp_extract_all(s, F.lit(pattern), 1))
-
-    def step(acc, digits):
-        code = F.conv(digits, base, 10).cast("int")
-        return F.when(code < 256, F.replace(acc, F.concat(F.lit(prefix), digits, F.lit(";")), F.chr(code))) \
-            .otherwise(acc)
-
-    return F.aggregate(codes, s, step)
+def _referenced(name: Column) -> Column:
+    """The character that a reference such as ``eacute``, ``#233`` or ``#xE9`` stands for; null if none."""
+    hexadecimal = F.lower(F.substring(name, 2, 1)) == "x"
+    code = F.when(hexadecimal, F.conv(F.substring(name, F.lit(3), F.length(name)), 16, 10)).otherwise(F.substring(name, F.lit(2), F.length(name)))
+    point = code.try_cast("long")
+    valid = point.between(1, 0xD7FF) | point.between(0xE000, 0x10FFFF)
+    numeric = F.when(valid, F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32"))
+    named = F.create_map(*[F.lit(x) for pair in NAMED_REFERENCES.items() for x in pair])
+    return F.when(name.startswith("#"), numeric).otherwise(F.try_element_at(named, name))
 
 
 def decode_entities(c) -> Column:
-    """Decode the named entities of :data:`NAMED_ENTITIES`, numeric references to
-    Latin-1 characters and those of :data:`NUMERIC_ENTITIES`; ``&amp;`` last, so it is
-    decoded once."""
+    """Decode all standard named and numeric character references; ``&amp;`` last, so text is decoded once."""
     s = col_or(c)
-    for ent, ch in NAMED_ENTITIES.items():
-        s = F.replace(s, F.lit(ent), F.lit(ch))
-    for ent, ch in NUMERIC_ENTITIES.items():
-        s = F.replace(s, F.lit(ent), F.lit(ch))
-    # The array fold below is interpreted, so it only runs on text that has a reference.
-    numeric = _decode_latin1_references(_decode_latin1_references(s, r"&#([0-9]{1,3});", "&#", 10),
-                                        r"&#x([0-9A-Fa-f]{1,2});", "&#x", 16)
-    s = F.when(F.contains(s, F.lit("&#")), numeric).otherwise(s)
-    return F.replace(s, F.lit("&amp;"), F.lit("&"))
+    names = F.array_distinct(F.regexp_extract_all(s, F.lit("&(#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);"), 1))
+    # The fold is interpreted, so it only runs on text that has a reference.
+    decoded = F.aggregate(F.filter(names, lambda n: n != "amp"), s, lambda text, name: F.replace(
+        text, F.concat(F.lit("&"), name, F.lit(";")), F.coalesce(_referenced(name), F.concat(F.lit("&"), name, F.lit(";")))))
+    return F.replace(F.when(F.contains(s, F.lit("&")), decoded).otherwise(s), F.lit("&amp;"), F.lit("&"))
 
 
 def visible_text(c) -> Column:
@@ -80,9 +59,16 @@ def page_text(c) -> Column:
     return F.lower(squeeze(fold_ascii(visible_text(c))))
 
 
+#: A meta tag up to its end, which a ``>`` inside a quoted value isn't.
+_META = r'(?i)<meta(?:[^>"]++|"[^"]*+")*+'
+
+
 def _meta_value(html: Column, attr: str, value: str) -> Column:
-    pattern = rf'(?i)<meta[^>]+{attr}="{value}"[^>]+content="([^"]+)"'
-    return F.nullif(F.regexp_extract(html, pattern, 1), F.lit(""))
+    """``content`` of the first meta tag that names itself so before its content."""
+    after_name = F.transform(F.regexp_extract_all(html, F.lit(_META), 0),
+                             lambda tag: F.get(F.split(tag, f'(?i){attr}="{value}"', 2), F.lit(1)))
+    contents = F.transform(after_name, lambda rest: F.regexp_extract(rest, '(?i)content="([^"]+)"', 1))
+    return F.get(F.filter(contents, lambda found: found != ""), F.lit(0))
 
 
 def meta_title(c) -> Column:

@@ -123,11 +123,13 @@ def resolve(base, ref) -> Column:
     same_doc = F.concat(b_scheme, F.lit("://"), b_auth, b_path,
                         F.when(r_has_query, ref_query_part).otherwise(b_query_part))
     by_path = F.concat(b_scheme, F.lit("://"), b_auth, target_path, ref_query_part)
-    by_auth = F.concat(b_scheme, F.lit(":"), ref)
+    # With a host of its own the reference keeps that, and only its path is cleaned.
+    own_host = F.concat(F.when(r_scheme != "", r_scheme).otherwise(b_scheme), F.lit("://"), authority(ref),
+                        _remove_dot_segments(r_path), ref_query_part)
 
     resolved_no_frag = (
-        F.when(r_scheme != "", F.regexp_replace(ref, r"#.*$", ""))
-        .when(r_has_auth, F.regexp_replace(by_auth, r"#.*$", ""))
+        F.when(r_has_auth, own_host)
+        .when(r_scheme != "", F.regexp_replace(ref, r"#.*$", ""))
         .when(r_path == "", same_doc)
         .otherwise(by_path)
     )

@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from contactflow.functions.text import EN_DASH, clean_company, slug
 from contactflow.sources.sinks import materialize
 
-#: Rule tables up to this many rows are broadcast to the company side; larger
-#: dictionaries are matched by an exact substring equi-join instead.
-BROADCAST_RULES_MAX = 20_000
-
 #: ``(note, confidence, source)`` of the two outcomes without a website.
 NO_COMPANY = ("no_company_info", "low", "No company information available")
 NOT_FOUND = ("not_found", "low", "Company website not found - manual research required")
@@ -38,48 +34,25 @@ def add_slug_columns(df: DataFrame, clean_col: str = "company_clean") -> DataFra
                                                  F.concat(F.col("slug"), F.lit(".com")))))
 
 
-def _rule_matches_broadcast(companies: DataFrame, rules: DataFrame) -> DataFrame:
-    lowered = companies.withColumn("_lc", F.lower("company_clean"))
-    return (lowered.join(F.broadcast(rules), F.contains(F.col("_lc"), F.col("keyword")))
-            .select("company_clean", "priority", "keyword", "domain"))
-
-
-def _rule_matches_substrings(companies: DataFrame, rules: DataFrame) -> DataFrame:
-    """Exact keyword containment as an equi-join on the company's substrings.
+def rule_matches(companies: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every (distinct company, rule) pair where the rule's keyword occurs in the lower-cased company.
 
-    Every substring whose length is one of the keyword lengths is emitted
-    once per company and joined to the keywords; the work grows with the
-    companies times their length, not with the dictionary size.  The distinct
-    keyword lengths are a short list of integers.
+    ``rules`` has ``priority, keyword, domain``.  Each company's substrings of
+    the keywords' lengths are joined to the keywords, so the work grows with the
+    companies' text and not with the dictionary.  An empty keyword occurs in
+    every company.  Only the distinct keyword lengths come to the driver.
     """
-    lengths = sorted(r[0] for r in rules.select(F.length("keyword")).distinct().collect() if r[0])
+    rules = rules.select("priority", "keyword", "domain").where(F.col("keyword").isNotNull())
+    lengths = sorted(r[0] for r in rules.select(F.length("keyword")).distinct().collect())
     lowered = companies.withColumn("_lc", F.lower("company_clean"))
 
     def substrings(n: int):
-        starts = F.sequence(F.lit(1), F.greatest(F.length("_lc") - n + 1, F.lit(0)))
-        return F.transform(starts, lambda i: F.substring(F.col("_lc"), i, n))
+        starts = F.when(F.length("_lc") >= n, F.sequence(F.lit(1), F.length("_lc") - n + 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.substring(F.col("_lc"), i, n)) if n else F.array(F.lit(""))
 
-    per_length = [substrings(n) for n in lengths]
-    subs = lowered.select(
-        "company_clean",
-        F.explode(F.array_distinct(F.filter(F.flatten(F.array(*per_length)) if per_length
-                                            else F.array().cast("array<string>"),
-                                            lambda x: x != ""))).alias("keyword"))
-    return subs.join(rules, "keyword").select("company_clean", "priority", "keyword", "domain")
-
-
-def rule_matches(companies: DataFrame, rules: DataFrame, broadcast_max: int = BROADCAST_RULES_MAX) -> DataFrame:
-    """Every (distinct company, rule) pair where the rule's keyword occurs in the lower-cased company.
-
-    ``rules`` has ``priority, keyword, domain``.  Its row count is checked
-    before it is broadcast; beyond ``broadcast_max`` the substring equi-join
-    is used.  The length bound on keywords keeps the substring side linear in
-    the company text.
-    """
-    rules = rules.select("priority", "keyword", "domain").where(F.col("keyword").isNotNull())
-    if rules.limit(broadcast_max + 1).count() <= broadcast_max:
-        return _rule_matches_broadcast(companies, rules)
-    return _rule_matches_substrings(companies, rules)
+    parts = F.flatten(F.array(*map(substrings, lengths))) if lengths else F.array().cast("array<string>")
+    occurring = lowered.select("company_clean", F.explode(F.array_distinct(parts)).alias("keyword"))
+    return occurring.join(rules, "keyword").select("company_clean", "priority", "keyword", "domain")
 
 
 def dictionary_domains(companies: DataFrame, rules: DataFrame) -> DataFrame:

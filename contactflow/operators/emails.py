@@ -139,7 +139,7 @@ def email_candidate_rows(with_candidates: DataFrame) -> DataFrame:
 
 def add_top_two(with_candidates: DataFrame, preferences: DataFrame) -> DataFrame:
     """Add ``email_1``, ``email_2`` and ``patterns_tried`` using per-domain preferred patterns."""
-    prefs = preferences.select(F.lower("domain").alias("_pd"), F.col("patterns").alias("_patterns"))
+    prefs = preferences.select(F.col("domain").alias("_pd"), F.col("patterns").alias("_patterns"))
     joined = with_candidates.join(prefs, F.lower(F.col("email_domain")) == F.col("_pd"), "left")
     picked = pick_top_two(F.col("candidates"), F.col("_patterns"))
     return (joined.withColumn("_pick", picked)

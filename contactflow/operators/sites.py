@@ -127,6 +127,8 @@ def name_mentions(contacts: DataFrame, visits: DataFrame, texts: DataFrame) -> D
     joined to page text first (small: pages per site), then to contacts on
     the website, so each page's text is read once per site.
     """
+    # A link can lead back to a seed; the earlier visit counts.
+    visits = visits.groupBy("website", "url").agg(F.min("visit_pos").alias("visit_pos"))
     visit_text = visits.join(texts, "url", "left").select("website", "visit_pos", "url", "text")
     joined = contacts.select("source_order", "website", "first", "last").join(visit_text, "website")
     return joined.select("source_order", "url", "visit_pos",

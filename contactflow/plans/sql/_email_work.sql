@@ -29,7 +29,7 @@ c AS (
   SELECT raw.*, list_filter(raw_cands, lambda x, i:
            list_position(list_transform(raw_cands, lambda y: y.email), x.email) = i) AS cands,
          e.patterns
-  FROM raw LEFT JOIN email_preferences e ON lower(e.domain) = lower(raw.domain)),
+  FROM raw LEFT JOIN email_preferences e ON e.domain = lower(raw.domain)),
 chosen AS (
   SELECT *, list_filter(list_transform(coalesce(patterns, CAST([] AS VARCHAR[])),
            lambda pat: (list_filter(cands, lambda x: x.label = pat))[1].email), lambda e: e IS NOT NULL) AS ch

@@ -5,7 +5,7 @@ WITH c AS (
   FROM {{resolve_website}} r JOIN {{split_names}} n USING (source_order)
   WHERE r.website IS NOT NULL),
 v AS (
-  SELECT v.website, v.url, t.text FROM {{visit_budget}} v LEFT JOIN {{page_text}} t USING (url))
+  SELECT DISTINCT v.website, v.url, t.text FROM {{visit_budget}} v LEFT JOIN {{page_text}} t USING (url))
 SELECT c.source_order, v.url,
   coalesce(v.text <> '' AND (
     (c.first <> '' AND c.last <> '' AND (strpos(v.text, c.first || ' ' || c.last) > 0

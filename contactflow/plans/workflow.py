@@ -70,9 +70,15 @@ def stage_resume(spark: SparkSession, base_dir: str, run_dir: str | None = None,
 
     ``run_dir`` defaults to a new folder under the cluster's checkpoint folder
     (or the warehouse folder); pass the same folder again to resume a run.
-    Returns the shortlist read back from the run folder.
+    Returns the shortlist read back from the run folder.  A folder that holds a
+    run with other parameters is refused.
     """
-    target = run_dir.rstrip("/") if run_dir else output_dir(spark, None, "stage_resume", required=True)
+    target = output_dir(spark, run_dir, "stage_resume")
+    asked, kept = [(base_dir.rstrip("/"), n, str(as_of), deep)], f"{target}/parameters"
+    if not _complete(spark, kept):
+        write_table(spark.createDataFrame(asked, "base_dir string, n int, as_of string, deep boolean"), kept)
+    elif (before := tuple(spark.read.parquet(kept).first())) != asked[0]:
+        raise ValueError(f"{target} holds a run with other parameters: {before}, not {asked[0]}")
     previous = None
     for name, step in _stages(spark, base_dir, as_of, deep):
         path = f"{target}/{name}"

@@ -20,8 +20,8 @@ from contactflow.operators.ordering import number_rows
 #: Header fields of an upload, as our column names.
 RAW_COLUMNS = ("name", "title", "company", "video_url")
 
-#: One CSV field after a separator: quoted (with ``""`` escapes) or bare.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+#: One CSV field and the comma after it: quoted (with ``""`` escapes) or bare.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
 
 #: Joins the two company fragments of a wide row.
 COMPANY_JOIN = f" {EM_DASH} "
@@ -29,7 +29,7 @@ COMPANY_JOIN = f" {EM_DASH} "
 
 def csv_fields(line: Column) -> Column:
     """The fields of a CSV line, unquoted and unescaped."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
         F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))

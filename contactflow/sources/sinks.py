@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from contactflow.session import checkpoint_dir
+from contactflow.session import shared_dir
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -21,12 +20,6 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def write_and_reload(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet and return the table read back (lineage cut)."""
-    write_table(df, path)
-    return df.sparkSession.read.parquet(path)
-
-
 def write_csv(df: DataFrame, path: str, order_by: str | None = None, single_file: bool = False) -> None:
     """Write ``df`` as CSV with a header, ``"`` quoting and ``""`` escapes.
 
@@ -41,32 +34,17 @@ def write_csv(df: DataFrame, path: str, order_by: str | None = None, single_file
         .csv(path))
 
 
-def output_dir(spark: SparkSession, out_dir: str | None, job: str, required: bool = False) -> str | None:
-    """Where a job writes its tables.
-
-    An explicit ``out_dir`` wins; otherwise a fresh folder under the cluster's
-    shared checkpoint folder (``spark.checkpoint.dir``), else under the
-    session's warehouse folder.  Without any, the job only returns its
-    result, unless ``required``.
-    """
-    if out_dir:
-        return out_dir.rstrip("/")
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
-    if base:
-        return f"{base.rstrip('/')}/contactflow/{job}-{uuid.uuid4().hex[:12]}"
-    if required:
-        raise ValueError(f"{job} needs an output folder: set spark.checkpoint.dir or pass one")
-    return None
+def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
+    """Where a job writes its tables: ``out_dir``, or else a new folder that all executors share."""
+    return out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/contactflow/{job}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for a plan that reads it several times.
 
-    With the cluster's shared checkpoint folder set, the rows are written
-    there (``checkpoint``), which also cuts the lineage so a lost executor
-    never recomputes the upstream stages.  Without it the rows are persisted
-    in executor memory and disk.
+    The rows are written to the shared folder and read back, so a lost executor
+    never costs the steps before.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    path = output_dir(df.sparkSession, None, "rows")
+    write_table(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

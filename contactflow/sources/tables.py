@@ -49,13 +49,12 @@ def require_columns(df: DataFrame, columns, what: str) -> None:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str,
-               columns: list[str] | None = None, spread: bool = False) -> DataFrame:
+               columns: list[str] | None = None) -> DataFrame:
     """Read one input table, checked against :data:`TABLE_COLUMNS`.
 
     ``columns`` restricts the projection (default: the table's declared
     columns), which keeps wide columns such as page bodies out of jobs that do
-    not need them.  ``spread`` asks for :func:`spread_small_scan`, for scans
-    followed by heavy per-row work.
+    not need them.
     """
     path = table_path(base_dir, name)
     try:
@@ -70,20 +69,4 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
         out = out.select(*[
             out[c].cast(declared[c]).alias(c) if c in declared else out[c] for c in wanted
         ])
-    return spread_small_scan(out) if spread else out
-
-
-def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    Parquet splits at row-group boundaries, so a file written as one row group
-    is read by one task, and the text rules that follow (regular expressions
-    over names, titles and page bodies) would then run on one core.  Such a
-    scan is redistributed round-robin over ``min_partitions`` (default: the
-    cluster's parallelism).  A large table already has at least that many
-    splits and is left as it is, so no shuffle is added at scale.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if target > 1 and df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return out

@@ -15,7 +15,7 @@ JOBS = {
     "diverse_top_k": evidence.diverse_top_k,
 }
 
-FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct")
+FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

@@ -167,11 +167,10 @@ def test_resolve_website_outcomes(spark, rules, snapshot):
     assert got[0]["website_source"] == got[0]["website"]
 
 
-def test_large_dictionary_uses_substring_join(spark, rules):
+def test_dictionary_matches_every_contained_keyword(spark, rules):
     comps = spark.createDataFrame([("Boxly",), ("Acme Ox",), ("Nothing",)], "company_clean string")
-    small = {(r["company_clean"], r["priority"]) for r in companies.rule_matches(comps, rules).collect()}
-    big = {(r["company_clean"], r["priority"]) for r in companies.rule_matches(comps, rules, broadcast_max=0).collect()}
-    assert small == big == {("Boxly", 2), ("Boxly", 3), ("Acme Ox", 1), ("Acme Ox", 2)}
+    found = {(r["company_clean"], r["priority"]) for r in companies.rule_matches(comps, rules).collect()}
+    assert found == {(c, r["priority"]) for c in ("Boxly", "Acme Ox", "Nothing") for r in rules.collect() if r["keyword"] in c.lower()}
 
 
 def test_page_lookup_takes_earliest_success(spark, snapshot):
@@ -414,5 +413,65 @@ def test_page_text_function_folds_to_ascii(spark):
 def test_numeric_references_are_decoded(spark):
     # Made-up page text with decimal, hex and typographic numeric references.
     df = spark.createDataFrame([("<p>Ren&#233;e O&#8217;Tarn &#x41;da &amp;#233; &#9731;</p>",)], "h string")
-    # A reference above U+00FF outside the table stays as written.
-    assert df.select(page_text(F.col("h")).alias("t")).first()["t"] == "renee o'tarn ada &#233; &#9731;"
+    # The snowman has no ASCII form, so folding drops it.
+    assert df.select(page_text(F.col("h")).alias("t")).first()["t"] .rstrip() == "renee o'tarn ada &#233;"
+
+
+def test_csv_fields_keep_empty_first_fields_and_long_quoted_ones(spark):
+    long = "x" * 50_000 + '""' + "y,"
+    lines = [(0, "Name,Title,Company,Youtube URL"), (1, ",CMO,Acme,u1"), (2, ",a,b,c,u5"), (3, f'"{long}",CMO,Acme,u1')]
+    got = {r["line_no"]: r for r in rawcsv.parse_lines(spark.createDataFrame(lines, "line_no long, line string")).collect()}
+    assert (got[1]["name"], got[1]["title"], got[1]["company"], got[1]["video_url"]) == (None, "CMO", "Acme", "u1")
+    assert got[2]["fields"] == 5 and got[2]["video_url"] == "u5"
+    assert got[3]["name"] == long.replace('""', '"') and got[3]["fields"] == 4
+
+
+def test_empty_keyword_matches_every_company(spark):
+    from contactflow.operators import companies
+
+    rules = spark.createDataFrame([(1, "acme", "acme.example"), (2, "", "rest.example"), (3, None, "none.example")],
+                                  "priority int, keyword string, domain string")
+    firms = spark.createDataFrame([("Acme Ltd",), ("Bolt",), ("a",)], "company_clean string")
+    got = {r["company_clean"]: r["domain"] for r in companies.dictionary_domains(firms, rules).collect()}
+    assert got == {"Acme Ltd": "acme.example", "Bolt": "rest.example", "a": "rest.example"}
+
+
+def test_references_and_absolute_links(spark):
+    from pyspark.sql import functions as F
+
+    from contactflow.functions import html, urls
+
+    row = spark.createDataFrame([("&ocirc;&euro;&#352;&#0233;&#x1F600;&amp;lt; &unknown; &#99999999999;",)], "t string").select(
+        html.decode_entities("t"), urls.resolve(F.lit("https://a.example/b"), F.lit("https://s.example/x/../team?q#f")),
+        urls.resolve(F.lit("https://a.example/b"), F.lit("//s.example/x/../team"))).first()
+    assert tuple(row) == ("ô€Šé😀&lt; &unknown; &#99999999999;", "https://s.example/team?q#f", "https://s.example/team")
+
+
+def test_a_page_linked_twice_and_preferences_in_two_cases_keep_one_row(spark):
+    from pyspark.sql import functions as F
+
+    from contactflow.operators import emails, sites
+
+    people = spark.createDataFrame([(1, "w", "bo", "voss")], "source_order long, website string, first string, last string")
+    visits = spark.createDataFrame([("w", 0, "u"), ("w", 3, "u")], "website string, visit_pos int, url string")
+    texts = spark.createDataFrame([("u", "bo voss")], "url string, text string")
+    assert [tuple(r) for r in sites.name_mentions(people, visits, texts).collect()] == [(1, "u", 0, True)]
+    prefs = spark.createDataFrame([("acme.example", ["flast@domain"]), ("ACME.example", [])], "domain string, patterns array<string>")
+    work = people.withColumn("email_domain", F.lit("Acme.example")).withColumn(
+        "candidates", emails.candidate_array(F.col("first"), F.col("last"), F.col("email_domain")))
+    assert emails.add_top_two(work, prefs).count() == 1
+
+
+def test_local_folders_are_refused_on_several_machines():
+    from types import SimpleNamespace
+
+    from contactflow.session import shared_dir
+
+    def session(master: str, folder: str):
+        return SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None),
+                               conf=SimpleNamespace(get=lambda key, *default: default[0] if default else folder))
+
+    assert shared_dir(session("local[4]", "file:/w/")) == "file:/w"
+    assert shared_dir(session("yarn", "hdfs://n/w")) == "hdfs://n/w"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(session("yarn", "file:/w"))
