@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactflow.functions.text import EN_DASH, clean_company, slug
+from contactflow.functions.text import ANY_DASH, EN_DASH, clean_company, slug
 from contactflow.sources.sinks import materialize
 
 #: ``(note, confidence, source)`` of the two outcomes without a website.
@@ -119,6 +119,11 @@ def page_lookup(snapshot: DataFrame) -> DataFrame:
             .withColumn("has_body", F.coalesce(F.col("html") != "", F.lit(False))))
 
 
+def fetches_of(snapshot: DataFrame, urls: DataFrame) -> DataFrame:
+    """The fetches of some URLs (the only column of ``urls``), chosen before any page is parsed."""
+    return snapshot.join(urls.toDF("url").distinct(), "url", "left_semi")
+
+
 def live_pages(snapshot: DataFrame, derive: dict) -> DataFrame:
     """Live pages with a non-empty body, with columns derived from ``html`` on the scan side.
 
@@ -143,13 +148,13 @@ def url_liveness(snapshot: DataFrame) -> DataFrame:
 
 
 def resolve_website(contacts: DataFrame, rules: DataFrame, snapshot: DataFrame,
-                    company_col: str = "company") -> DataFrame:
+                    company_col: str = "company", separator: str = ANY_DASH) -> DataFrame:
     """Give each contact a website, its source, an origin note and a confidence.
 
     First case wins: no company information; the dictionary URL is live on
     the first attempt; it is live on a later attempt; the slug guess
     ``https://www.<slug>.com`` is live; not found.  The company column is
-    replaced by its cleaned form.
+    replaced by its cleaned form, the last part between separators.
 
     All work is done once per distinct company text: the cleaning rules per
     distinct raw text, the dictionary and the fetch log per distinct cleaned
@@ -162,7 +167,7 @@ def resolve_website(contacts: DataFrame, rules: DataFrame, snapshot: DataFrame,
     # joins below) would otherwise be pushed through the distinct and re-run the
     # cleaning rules on every contact row.
     raw = materialize(contacts.select(F.col(company_col).alias("_raw")).distinct()
-                      .withColumn("company_clean", clean_company(F.col("_raw"))))
+                      .withColumn("company_clean", clean_company(F.col("_raw"), separator)))
     companies = add_slug_columns(raw.select("company_clean").where(F.col("company_clean").isNotNull())
                                  .distinct())
     best = (rule_matches(companies.select("company_clean"), rules)

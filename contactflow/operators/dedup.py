@@ -14,7 +14,7 @@ used because it keeps an arbitrary row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contactflow.functions.text import company_key, filled, name_key
@@ -46,16 +46,21 @@ def keep_first(df: DataFrame, keys, order) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def dedup_best(df: DataFrame, order_col: str = "source_order") -> DataFrame:
+def dedup_best(df: DataFrame, order_col: str = "source_order", company: Column | None = None,
+               within: tuple[str, ...] = ()) -> DataFrame:
     """One row per name key and company key: most complete, then earliest.
 
+    ``company`` replaces the usual company key.  ``within`` names columns whose
+    values are deduplicated apart from each other.
+
     All input columns pass through unchanged; the helper key columns are
     dropped.  Idempotent, and independent of partitioning because the sort key
     ends with the unique ``order_col``.
     """
     cols = df.columns
-    keyed = completeness(add_company_key(add_name_key(df, out="_nk"), out="_ck"), out="_filled")
-    best = keep_first(keyed, ["_nk", "_ck"], [F.col("_filled").desc(), F.col(order_col).asc()])
+    firm = company_key("company") if company is None else company
+    keyed = completeness(add_name_key(df, out="_nk").withColumn("_ck", firm), out="_filled")
+    best = keep_first(keyed, [*within, "_nk", "_ck"], [F.col("_filled").desc(), F.col(order_col).asc()])
     return best.select(*cols)
 
 
@@ -64,6 +69,29 @@ def dedup_first(df: DataFrame, keys=("name", "company"), order_col: str = "sourc
     return keep_first(df, list(keys), [F.col(order_col).asc()])
 
 
+def update_list(existing: DataFrame, uploaded: DataFrame) -> DataFrame:
+    """Merge uploaded contacts into a list that holds one row per name and company key.
+
+    ``existing`` has ``source_order``, ``uploaded`` has ``line_no``; both have
+    the contact fields.  The more complete row wins, the existing one on a tie,
+    and of several uploaded rows the first.  ``change`` says ``kept``,
+    ``replaced`` or ``added``.  Merging the same upload again changes nothing.
+    """
+    def keyed(df: DataFrame, order: str) -> DataFrame:
+        return completeness(add_company_key(add_name_key(df)), out="filled").select(
+            "name_key", "company_key", F.struct("filled", order, *CONTACT_FIELDS).alias(order))
+
+    best = keep_first(keyed(uploaded, "line_no"), ["name_key", "company_key"],
+                      [F.col("line_no.filled").desc(), F.col("line_no.line_no").asc()])
+    both = keyed(existing, "source_order").withColumnRenamed("source_order", "old").join(
+        best.withColumnRenamed("line_no", "new"), ["name_key", "company_key"], "full")
+    wins = F.col("old").isNull() | F.coalesce(F.col("new.filled") > F.col("old.filled"), F.lit(False))
+    return both.select(
+        F.col("old.source_order").alias("source_order"), F.when(wins, F.col("new.line_no")).alias("line_no"),
+        *[F.when(wins, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in CONTACT_FIELDS],
+        F.when(~wins, "kept").when(F.col("old").isNotNull(), "replaced").otherwise("added").alias("change"))
+
+
 def duplicate_groups(df: DataFrame, order_col: str = "source_order") -> DataFrame:
     """Groups merged by :func:`dedup_best` with more than one row.
 

@@ -156,16 +156,26 @@ def email_confidence(email_1: Column) -> Column:
             .otherwise(F.lit("low")))
 
 
+def confidence_by_label(email_1: Column, candidates: Column) -> Column:
+    """``high`` for an address of the pattern ``first.last@domain``, ``medium`` for another one, else ``low``."""
+    best = F.exists(candidates, lambda c: (c["email"] == email_1) & (c["label"] == BOTH_PARTS[0][0]))
+    return F.when(email_1.isNull(), "low").when(best, "high").otherwise("medium")
+
+
 def email_enrichment(df: DataFrame, suffixes: DataFrame, preferences: DataFrame,
-                     keep_work_columns: bool = False) -> DataFrame:
+                     keep_work_columns: bool = False, by_label: bool = False) -> DataFrame:
     """Add ``email_1``, ``email_2`` and ``email_confidence`` to every row; none is lost.
 
+    The confidence follows the address's text, or with ``by_label`` its pattern.
+
     With ``keep_work_columns`` the domain, name parts, candidates and tried
     patterns stay on the result (used by the pattern audit).
     """
     cols = [c for c in df.columns if c not in ("email_1", "email_2", "email_confidence")]
     out = add_top_two(add_candidates(df.select(*cols), suffixes), preferences)
-    out = out.withColumn("email_confidence", email_confidence(F.col("email_1")))
+    first = F.col("email_1")
+    out = out.withColumn("email_confidence",
+                         confidence_by_label(first, F.col("candidates")) if by_label else email_confidence(first))
     if keep_work_columns:
         return out
     return out.select(*cols, "email_1", "email_2", "email_confidence")

@@ -15,6 +15,28 @@ from pyspark.sql import functions as F
 RANGE_WIDTH = 1 << 20
 
 
+def add_section(df: DataFrame, order_col: str, starts: DataFrame, start_col: str,
+                width: int = RANGE_WIDTH) -> DataFrame:
+    """Add ``start_col``: the highest start at or below each row's ``order_col``.
+
+    Rows before every start are left out.  Starts and rows meet in ranges of
+    the order column; a range without a start of its own takes the last one of
+    the ranges before it.
+    """
+    both = (df.withColumn("_at", F.col(order_col)).withColumn("_row", F.lit(True))
+            .unionByName(starts.select(start_col, F.col(start_col).alias("_at"), F.lit(False).alias("_row")),
+                         allowMissingColumns=True)
+            .withColumn("_bucket", F.floor(F.col("_at") / F.lit(width)).cast("bigint")))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (both.groupBy("_bucket").agg(F.max(start_col).alias("_last"))
+               .select("_bucket", F.max("_last").over(before).alias("_carried")))
+    within = Window.partitionBy("_bucket").orderBy("_at", "_row").rowsBetween(Window.unboundedPreceding, 0)
+    return (both.withColumn(start_col, F.max(start_col).over(within)).join(carried, "_bucket")
+            .withColumn(start_col, F.coalesce(start_col, "_carried"))
+            .where(F.col("_row") & F.col(start_col).isNotNull())
+            .select(*df.columns, start_col))
+
+
 def number_rows(df: DataFrame, order_col: str, out: str, start: int = 0,
                 width: int = RANGE_WIDTH) -> DataFrame:
     """Add ``out``: ``start`` plus the 0-based rank of each row by the unique ``order_col``."""

@@ -56,6 +56,31 @@ def review_sheet(contacts: DataFrame) -> DataFrame:
     )
 
 
+def sheet_overrides(sheet: DataFrame) -> DataFrame:
+    """A filled review sheet, read as text, in the form of review overrides.
+
+    Only name, company and verified are required.  The sheet's ``source_order``
+    decides between several answers; a date that can't be read is null.
+    """
+    require_columns(sheet, ["name", "company", "verified"], "review sheet")
+
+    def of(name: str, kind: str) -> Column:
+        return F.expr(f"try_cast({name} as {kind})" if name in sheet.columns else f"cast(null as {kind})")
+
+    return sheet.select(of("source_order", "bigint").alias("review_id"), "name", "company", "verified",
+                        of("verification_source", "string").alias("verification_source"),
+                        of("verified_at", "date").alias("verified_at"))
+
+
+def sheet_rows(contacts: DataFrame, sheet: DataFrame) -> DataFrame:
+    """Add ``sheet_rows``: how many rows of the sheet have the contact's name and company."""
+    counts = (sheet.groupBy(review_key(F.col("name")).alias("_kn"), review_key(F.col("company")).alias("_kc"))
+              .agg(F.count("*").alias("_rows")))
+    joined = (contacts.withColumn("_kn", review_key(F.col("name"))).withColumn("_kc", review_key(F.col("company")))
+              .join(counts, ["_kn", "_kc"], "left"))
+    return joined.select(*contacts.columns, F.coalesce("_rows", F.lit(0)).cast("bigint").alias("sheet_rows"))
+
+
 def winning_overrides(overrides: DataFrame) -> DataFrame:
     """Per key, the truthy override with the lowest ``review_id``: its source and date."""
     require_columns(overrides, ["name", "company", "verified"], "review sheet")

@@ -19,6 +19,7 @@ from contactflow.functions.html import anchors, page_text
 from contactflow.functions.text import is_blank
 from contactflow.functions.urls import authority, origin, resolve, with_scheme
 from contactflow.operators import companies
+from contactflow.sources.sinks import materialize
 
 #: Paths tried on every site after the site's own URL, in order.
 SEED_PATHS = ("/about", "/about-us", "/company", "/team", "/our-team", "/leadership",
@@ -135,6 +136,17 @@ def name_mentions(contacts: DataFrame, visits: DataFrame, texts: DataFrame) -> D
                          mention(F.col("text"), F.col("first"), F.col("last")).alias("mentioned"))
 
 
+def site_mentions(contacts: DataFrame, seeds: DataFrame, snapshot: DataFrame, deep: bool = False) -> DataFrame:
+    """:func:`name_mentions` on the pages each website's visit list names.
+
+    Links are read from seed pages only, and text from visited pages only.
+    """
+    seeds = materialize(seeds)
+    links = page_links(companies.fetches_of(snapshot, seeds.select("seed_url")), budget(deep).links_per_page)
+    visits = materialize(visit_budget(seeds, materialize(links), deep))
+    return name_mentions(contacts, visits, page_texts(companies.fetches_of(snapshot, visits.select("url"))))
+
+
 def site_check_eligible(df: DataFrame) -> DataFrame:
     """Rows not yet verified that have a name and a website."""
     return df.where(~F.coalesce(F.col("verified"), F.lit(False))
@@ -151,10 +163,7 @@ def site_verification(df: DataFrame, snapshot: DataFrame, as_of, deep: bool = Fa
 
     eligible = add_name_parts(site_check_eligible(df).select("source_order", "name", "website"))
     seeds = seed_urls(eligible, deep)
-    links = page_links(snapshot, budget(deep).links_per_page)
-    visits = visit_budget(seeds, links, deep)
-    texts = page_texts(snapshot)
-    hits = (name_mentions(eligible, visits, texts)
+    hits = (site_mentions(eligible, seeds, snapshot, deep)
             .where("mentioned")
             .groupBy("source_order")
             .agg(F.min(F.struct("visit_pos", "url")).alias("_hit")))

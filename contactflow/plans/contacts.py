@@ -9,15 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactflow.operators import dedup, titles
+from contactflow.operators import dedup, links, titles
+from contactflow.plans.inputs import appearances, speaker_lines
+from contactflow.sources import rawcsv
 from contactflow.sources.sinks import output_dir, write_table
-from contactflow.sources.tables import read_table
-
-CONTACT_COLUMNS = ["source_order", "name", "title", "company", "video_url"]
-
-
-def appearances(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
-    return read_table(spark, base_dir, "appearances", columns or CONTACT_COLUMNS)
 
 
 def senior_contacts_of(contacts: DataFrame) -> DataFrame:
@@ -83,3 +78,16 @@ def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def first_n(spark: SparkSession, base_dir: str, n: int = 50) -> DataFrame:
     """The ``n`` contacts with the lowest ``source_order`` (a top-n report)."""
     return appearances(spark, base_dir).orderBy(F.col("source_order")).limit(n)
+
+
+def person_identities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which appearances belong to one person, in spite of other spellings and employers."""
+    return links.person_identities(appearances(spark, base_dir))
+
+
+def contact_list_update(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The list of distinct senior contacts with newly uploaded lines merged in; written."""
+    uploaded = titles.title_filter(rawcsv.parse_lines(speaker_lines(spark, base_dir)))
+    path = f"{output_dir(spark, out_dir, 'contact_list_update')}/contacts"
+    write_table(dedup.update_list(senior_contacts_of(appearances(spark, base_dir)), uploaded), path)
+    return spark.read.parquet(path)

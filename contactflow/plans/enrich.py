@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contactflow.functions.text import SPACED_DASH, clean_company
 from contactflow.operators import companies, dedup, emails, quality, review, titles
+from contactflow.operators.ordering import add_section
 from contactflow.plans import inputs
+from contactflow.sources import rawcsv
 from contactflow.sources.sinks import materialize, output_dir, write_csv, write_table
+from contactflow.sources.tables import read_sheet
 
 ENRICHED_COLUMNS = ["source_order", "name", "title", "company", "video_url", "website", "website_source",
                     "domain_note", "domain_confidence", "verified", "verification_source", "verified_at",
@@ -125,6 +129,12 @@ def review_sheet_export(spark: SparkSession, base_dir: str, out_dir: str | None
     return sheet
 
 
+def apply_review_sheet(contacts: DataFrame, path: str, as_of=inputs.AS_OF) -> DataFrame:
+    """Verify contacts from a filled-in CSV review sheet; ``sheet_rows`` counts the sheet's rows for each."""
+    filled = review.sheet_overrides(read_sheet(contacts.sparkSession, path))
+    return review.sheet_rows(review.override_apply(contacts, filled, as_of), filled)
+
+
 # --------------------------------------------------------------------------
 # Selection and report jobs
 # --------------------------------------------------------------------------
@@ -225,6 +235,11 @@ def stage_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
          .unionByName(top.agg(F.count(F.lit(1)).alias("v")).select(F.lit("selected").alias("k"), "v")))
     wide = m.groupBy().agg(*[F.max(F.when(F.col("k") == k, F.col("v"))).alias(k) for k in
                              ("appearances", "kept", "senior", "websites", "verified", "emails", "selected")])
+    return _funnel_rows(wide)
+
+
+def _funnel_rows(wide: DataFrame, *keys: str) -> DataFrame:
+    """One row per stage from a row of counts; ``keys`` are kept."""
     stages = [
         ("title_filter", 1, "appearances", "kept", None),
         ("dedup", 2, "kept", "senior", "removed"),
@@ -240,5 +255,39 @@ def stage_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
         rows.append(F.struct(F.lit(name).alias("stage"), F.lit(pos).alias("stage_pos"),
                              F.col(rin).cast("bigint").alias("rows_in"), F.col(rout).cast("bigint").alias("rows_out"),
                              ch.cast("bigint").alias("changed")))
-    return wide.select(F.explode(F.array(*rows)).alias("s")).select(
-        "s.stage", F.col("s.stage_pos").cast("int").alias("stage_pos"), "s.rows_in", "s.rows_out", "s.changed")
+    return wide.select(*keys, F.explode(F.array(*rows)).alias("s")).select(
+        *keys, "s.stage", F.col("s.stage_pos").cast("int").alias("stage_pos"), "s.rows_in", "s.rows_out", "s.changed")
+
+
+def stage_funnel_per_upload(spark: SparkSession, base_dir: str, n: int = quality.DEFAULT_TARGET) -> DataFrame:
+    """The stage funnel of every uploaded file, each taken as a run of its own."""
+    uploads = inputs.uploads(spark, base_dir)
+    lines = rawcsv.parse_lines(inputs.speaker_lines(spark, base_dir)).select(
+        F.col("line_no").alias("source_order"), *rawcsv.RAW_COLUMNS)
+    contacts = materialize(add_section(lines, "source_order", uploads, "first_line")
+                           .withColumn("_kept", titles.is_senior_title("title")))
+    people = dedup.dedup_best(contacts.where("_kept").drop("_kept"), within=("first_line",))
+    done = enrich(spark, base_dir, people)
+    before = contacts.groupBy("first_line").agg(F.count("*").alias("appearances"), F.count_if("_kept").alias("kept"))
+    after = done.withColumn("_tier", quality.tier(done)).groupBy("first_line").agg(
+        F.count("*").alias("senior"), F.count("website").alias("websites"), F.count_if("verified").alias("verified"),
+        F.count("email_1").alias("emails"), F.least(F.count("_tier"), F.lit(n)).alias("selected"))
+    counts = uploads.join(before, "first_line", "left").join(after, "first_line", "left").fillna(
+        0, ["appearances", "kept", "senior", "websites", "verified", "emails", "selected"])
+    return _funnel_rows(counts, "first_line", "file_name", "uploaded_at")
+
+
+def repaired_rules_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uploaded lines to senior contacts with e-mail guesses, under three gentler rules.
+
+    The surplus field of a wide line belongs to the title, only dashes between
+    spaces part a company's name, and the confidence follows the address pattern.
+    """
+    contacts = titles.title_filter(rawcsv.load_contacts(inputs.speaker_lines(spark, base_dir), surplus="title"))
+    firm = F.coalesce(F.lower(clean_company("company", SPACED_DASH)), F.lit(""))
+    resolved = companies.resolve_website(
+        dedup.dedup_best(contacts, company=firm), inputs.domain_rules(spark, base_dir),
+        inputs.snapshot(spark, base_dir, with_html=False), separator=SPACED_DASH)
+    return emails.email_enrichment(resolved, inputs.suffixes(spark, base_dir), inputs.preferences(spark, base_dir),
+                                   by_label=True).select(
+        "source_order", "name", "title", "company", "website", "email_1", "email_2", "email_confidence")

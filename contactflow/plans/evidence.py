@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactflow.operators import emails, evidence, lists, titles
+from contactflow.operators import companies, emails, evidence, lists
 from contactflow.plans import enrich, inputs, sites
 from contactflow.sources.sinks import materialize, output_dir, write_table
+from contactflow.sources.tables import read_saved
 
 
-def _pages(spark, base_dir):
-    return evidence.video_pages(inputs.snapshot(spark, base_dir))
+def _pages(spark, base_dir, of: DataFrame | None = None):
+    """Fields of all live pages, or of those in the one column of ``of``."""
+    fetches = inputs.snapshot(spark, base_dir)
+    return evidence.video_pages(fetches if of is None else companies.fetches_of(fetches, of))
 
 
 def page_meta(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,7 +34,7 @@ def publish_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _contacts_with_pages(spark, base_dir):
     df = inputs.appearances(spark, base_dir)
-    p = _pages(spark, base_dir)
+    p = _pages(spark, base_dir, df.select("video_url"))
     return df.join(p, df["video_url"] == p["url"])
 
 
@@ -48,7 +51,10 @@ def evidence_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def with_evidence(spark: SparkSession, base_dir: str, contacts: DataFrame) -> DataFrame:
-    return evidence.video_evidence(contacts, _pages(spark, base_dir))
+    """Add the evidence of each contact's video page."""
+    # All appearances' links hold those of the contacts, and cost no second run of the steps before.
+    linked = inputs.appearances(spark, base_dir, ["video_url"])
+    return evidence.video_evidence(contacts, _pages(spark, base_dir, linked))
 
 
 def scored_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,6 +195,21 @@ def assembled_shortlist(spark: SparkSession, base_dir: str, deep: bool = False,
     return emails.email_enrichment(merged, inputs.suffixes(spark, base_dir), inputs.preferences(spark, base_dir))
 
 
-def title_filter_narrow(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every contact flagged by the narrow substring seniority test."""
-    return titles.title_filter_narrow(inputs.appearances(spark, base_dir, ["source_order", "title"]))
+def assemble_saved_lists(spark: SparkSession, base_dir: str, first: str, second: str,
+                         n: int = lists.MERGE_LIMIT, out_dir: str | None = None) -> DataFrame:
+    """Merge two saved lists into a final list of ``n`` contacts with fresh e-mail guesses; written.
+
+    ``first`` and ``second`` are Parquet tables of enriched contacts with their
+    ``position`` in the list.  Of rows with the same exact name and company the
+    first stays, those of ``first`` before those of ``second``.
+    """
+    saved = []
+    for path, channel in ((first, "Website"), (second, "OSINT")):
+        df = read_saved(spark, path, ["position", "source_order", "name", "company", "website"], f"saved list {path}")
+        saved.append(df.withColumnRenamed("position", "_order").withColumn("channel", F.lit(channel)))
+    merged = emails.email_enrichment(lists.priority_merge(*saved, n), inputs.suffixes(spark, base_dir),
+                                     inputs.preferences(spark, base_dir))
+    path = f"{output_dir(spark, out_dir, 'saved_list_assembly')}/final_list"
+    write_table(merged.select("position", "source_order", "name", "company", "website", "channel",
+                              "email_1", "email_2", "email_confidence"), path)
+    return spark.read.parquet(path)

@@ -22,6 +22,10 @@ def speaker_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "speaker_lines")
 
 
+def uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "uploads", ["first_line", "file_name", "uploaded_at"])
+
+
 def snapshot(spark: SparkSession, base_dir: str, with_html: bool = True) -> DataFrame:
     cols = ["url", "attempt", "status", "final_url", "fetched_at"] + (["html"] if with_html else [])
     return read_table(spark, base_dir, "page_snapshot", cols)

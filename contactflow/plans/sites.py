@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactflow.operators import emails, review, sites
+from contactflow.operators import companies, emails, review, sites
 from contactflow.plans import enrich, inputs
+from contactflow.sources.sinks import materialize, output_dir, write_table
 
 
 def _resolved_with_overrides(spark, base_dir, contacts=None):
@@ -52,8 +53,9 @@ def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
 def visit_budget(spark: SparkSession, base_dir: str, deep: bool = False) -> DataFrame:
     """Visit list of each resolved website, cut at the page budgets."""
     seeds = sites.seed_urls(_websites(spark, base_dir), deep)
-    links = sites.page_links(inputs.snapshot(spark, base_dir), sites.budget(deep).links_per_page)
-    return sites.visit_budget(seeds, links, deep)
+    seeds = materialize(seeds)
+    pages = companies.fetches_of(inputs.snapshot(spark, base_dir), seeds.select("seed_url"))
+    return sites.visit_budget(seeds, materialize(sites.page_links(pages, sites.budget(deep).links_per_page)), deep)
 
 
 def name_mention_join(spark: SparkSession, base_dir: str, deep: bool = False) -> DataFrame:
@@ -63,8 +65,7 @@ def name_mention_join(spark: SparkSession, base_dir: str, deep: bool = False) ->
         .where(F.col("website").isNotNull()).select("source_order", "name", "website"))
     snap = inputs.snapshot(spark, base_dir)
     seeds = sites.seed_urls(contacts.select("website"), deep)
-    visits = sites.visit_budget(seeds, sites.page_links(snap, sites.budget(deep).links_per_page), deep)
-    return sites.name_mentions(contacts, visits, sites.page_texts(snap)).select("source_order", "url", "mentioned")
+    return sites.site_mentions(contacts, seeds, snap, deep).select("source_order", "url", "mentioned")
 
 
 def site_verification(spark: SparkSession, base_dir: str, deep: bool = False) -> DataFrame:
@@ -77,3 +78,11 @@ def verified_contacts(spark: SparkSession, base_dir: str, deep: bool = False) ->
     """Distinct senior contacts with verification from review overrides and the company-site check."""
     df = _resolved_with_overrides(spark, base_dir, enrich.senior(spark, base_dir))
     return sites.site_verification(df, inputs.snapshot(spark, base_dir), inputs.AS_OF, deep)
+
+
+def deep_site_verification(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct senior contacts checked on more pages of their company's site; written."""
+    path = f"{output_dir(spark, out_dir, 'deep_site_verification')}/contacts"
+    write_table(verified_contacts(spark, base_dir, deep=True).select(
+        "source_order", "name", "company", "website", "verified", "verification_source", "verified_at"), path)
+    return spark.read.parquet(path)

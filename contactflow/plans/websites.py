@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from contactflow.functions.text import name_key
 from contactflow.operators import companies, review
 from contactflow.plans import inputs
+from contactflow.sources.sinks import output_dir
+from contactflow.sources.tables import table_path
 
 
 def clean_companies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,3 +75,26 @@ def video_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     return (per_video.join(live, "video_url", "left")
             .select("video_url", F.col("appearances").cast("bigint"), F.col("speakers").cast("bigint"),
                     F.coalesce(F.col("_live"), F.lit(False)).alias("live")))
+
+
+def fetch_log_monitor(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Fetches per host and day, and how many succeeded, were throttled or failed.
+
+    The fetch log is read as a stream: each call takes in what arrived since
+    the last one with the same ``run_dir``, and goes on where a stopped one
+    ended.  A fetch logged again counts once, however late.  The days of the
+    fetches seen are kept under ``run_dir``, one short row each.
+    """
+    path = table_path(base_dir, "page_snapshot")
+    target = output_dir(spark, run_dir, "fetch_log_monitor")
+    # A pattern, as a stream reads a single file by a pattern only.
+    log = spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
+    fetches = log.dropDuplicates(["url", "attempt"]).select(
+        companies.host_of("url").alias("host"), F.to_date("fetched_at").alias("day"), "status")
+    (fetches.writeStream.format("parquet").option("checkpointLocation", f"{target}/progress")
+     .trigger(availableNow=True).start(f"{target}/fetches").awaitTermination())
+    status = F.col("status")
+    throttled = status.isin(429, 503)
+    return (spark.read.schema(fetches.schema).parquet(f"{target}/fetches").groupBy("host", "day")
+            .agg(F.count("*").alias("fetches"), F.count_if(status == 200).alias("succeeded"),
+                 F.count_if(throttled).alias("throttled"), F.count_if(status.isNull() | (status >= 400)).alias("failed")))

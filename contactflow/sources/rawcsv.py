@@ -26,6 +26,9 @@ _FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*),'
 #: Joins the two company fragments of a wide row.
 COMPANY_JOIN = f" {EM_DASH} "
 
+#: Joins the two parts of a title with a stray comma.
+TITLE_JOIN = ", "
+
 
 def csv_fields(line: Column) -> Column:
     """The fields of a CSV line, unquoted and unescaped."""
@@ -55,18 +58,27 @@ def _fragment(c: Column) -> Column:
     return F.when((t != "") & (F.lower(t) != "nan"), t)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields`` (count), ``wide`` and the four contact columns to each data line."""
+def parse_lines(lines: DataFrame, surplus: str = "company") -> DataFrame:
+    """Add ``fields`` (count), ``wide`` and the four contact columns to each data line.
+
+    ``surplus`` names the column that a wide line's extra field belongs to:
+    ``company`` (fields 3 and 4) or ``title`` (fields 2 and 3).
+    """
+    if surplus not in ("company", "title"):
+        raise ValueError(f"surplus is 'company' or 'title', not {surplus!r}")
     body = data_lines(lines).withColumn("_f", csv_fields(F.col("_text")))
     n = F.size("_f")
     at = lambda i: F.try_element_at(F.col("_f"), F.lit(i))
     wide = n > len(RAW_COLUMNS)
-    company = F.when(wide, F.concat_ws(COMPANY_JOIN, _fragment(at(3)), _fragment(at(4)))).otherwise(at(3))
+    if surplus == "company":
+        wide_title, wide_company = at(2), F.concat_ws(COMPANY_JOIN, _fragment(at(3)), _fragment(at(4)))
+    else:
+        wide_title, wide_company = F.concat_ws(TITLE_JOIN, _fragment(at(2)), _fragment(at(3))), _fragment(at(4))
     return body.select(
         "line_no", "line", n.cast("int").alias("fields"), wide.alias("wide"),
         _null_if_empty(at(1)).alias("name"),
-        _null_if_empty(at(2)).alias("title"),
-        _null_if_empty(company).alias("company"),
+        _null_if_empty(F.when(wide, wide_title).otherwise(at(2))).alias("title"),
+        _null_if_empty(F.when(wide, wide_company).otherwise(at(3))).alias("company"),
         _null_if_empty(F.when(wide, at(5)).otherwise(at(4))).alias("video_url"),
     )
 
@@ -86,8 +98,8 @@ def source_order_numbering(lines: DataFrame) -> DataFrame:
     return number_rows(data_lines(lines).select("line_no"), "line_no", "source_order")
 
 
-def load_contacts(lines: DataFrame) -> DataFrame:
+def load_contacts(lines: DataFrame, surplus: str = "company") -> DataFrame:
     """Numbered contact rows from raw lines: ``source_order, line_no, name, title, company, video_url, wide``."""
-    parsed = parse_lines(lines)
+    parsed = parse_lines(lines, surplus)
     numbered = number_rows(parsed, "line_no", "source_order")
     return numbered.select("source_order", "line_no", *RAW_COLUMNS, "wide")

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from contactflow.session import shared_dir
+from contactflow.sources.tables import SHEET_FORMAT
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -21,7 +22,7 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_csv(df: DataFrame, path: str, order_by: str | None = None, single_file: bool = False) -> None:
-    """Write ``df`` as CSV with a header, ``"`` quoting and ``""`` escapes.
+    """Write ``df`` as CSV with a header, all values quoted and ``""`` escapes.
 
     ``order_by`` sorts the output globally (range-partitioned, so part files
     are in order); ``single_file`` is for small sheets meant for people only.
@@ -29,9 +30,7 @@ def write_csv(df: DataFrame, path: str, order_by: str | None = None, single_file
     out = df.orderBy(order_by) if order_by else df
     if single_file:
         out = out.coalesce(1)
-    (out.write.mode("overwrite")
-        .option("header", True).option("quote", '"').option("escape", '"')
-        .csv(path))
+    out.write.mode("overwrite").options(**SHEET_FORMAT, quoteAll=True).csv(path)
 
 
 def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:

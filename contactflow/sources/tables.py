@@ -18,6 +18,7 @@ TABLE_COLUMNS: dict[str, dict[str, str]] = {
         "company": "string", "video_url": "string",
     },
     "speaker_lines": {"line_no": "bigint", "line": "string"},
+    "uploads": {"first_line": "bigint", "file_name": "string", "uploaded_at": "timestamp_ntz"},
     "page_snapshot": {
         "url": "string", "attempt": "int", "status": "int", "final_url": "string",
         "html": "string", "fetched_at": "timestamp",
@@ -32,6 +33,11 @@ TABLE_COLUMNS: dict[str, dict[str, str]] = {
 }
 
 
+#: Keeps line breaks, backslashes and outer spaces in CSV sheets; an empty text reads as null.
+SHEET_FORMAT = {"header": True, "quote": '"', "escape": '"',
+                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 class MissingInputError(ValueError):
     """An input table or one of its required columns is absent."""
 
@@ -48,6 +54,29 @@ def require_columns(df: DataFrame, columns, what: str) -> None:
         raise MissingInputError(f"{what} is missing required column(s): {', '.join(missing)}")
 
 
+def read_saved(spark: SparkSession, path: str, columns: list[str], what: str) -> DataFrame:
+    """Some columns of a table that an earlier run saved; names the table when it is missing."""
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as exc:
+        raise MissingInputError(f"{what} not found") from exc
+    require_columns(df, columns, what)
+    return df.select(*columns)
+
+
+def read_sheet(spark: SparkSession, path: str, columns=("name", "company", "verified")) -> DataFrame:
+    """A CSV sheet with a header, all columns text, as :func:`~contactflow.sources.sinks.write_csv` writes it.
+
+    Raises :class:`MissingInputError` when the sheet or one of ``columns`` is missing.
+    """
+    try:
+        df = spark.read.options(**SHEET_FORMAT, multiLine=True).csv(path)
+    except AnalysisException as exc:
+        raise MissingInputError(f"sheet not found at {path}") from exc
+    require_columns(df, columns, f"sheet {path}")
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
     """Read one input table, checked against :data:`TABLE_COLUMNS`.
