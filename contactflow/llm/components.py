@@ -1,46 +1,8 @@
-"""Connected components of a link table, and of links inside one task."""
+"""Groups from links inside one task."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from contactflow.llm.storage import save
-
-
-def _towards_minimum(edges: DataFrame, near: DataFrame) -> DataFrame:
-    """Link the nodes of ``near`` (u, v) to the smallest node next to u in ``edges``, u included."""
-    least = edges.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("low"))
-    return near.join(least, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
-
-
-def components(links: DataFrame, first: str = "a", second: str = "b") -> DataFrame:
-    """Give each linked node its component, named by the component's smallest node.
-
-    Alternates two steps until nothing changes: every node links its larger
-    neighbours to its smallest one, then its smaller neighbours and itself.
-    Each step is a grouped minimum and a join, so a node with very many links
-    is never gathered in one place.  Returns ``node, component``; nodes without
-    a link to another node are absent, links that hold null are ignored.
-    """
-    def oriented(df: DataFrame) -> DataFrame:
-        return (df.where("u <> v")
-                .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-
-    edges = save(oriented(links.select(F.col(first).alias("u"), F.col(second).alias("v"))), "links")
-    before = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before or state[0] == 0:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-                edges.select(F.col("v"), F.col("v")).distinct())
-        before = state
-        both = edges.union(edges.select("v", "u"))
-        large = oriented(_towards_minimum(both, both.where("v > u")))
-        small = _towards_minimum(large, large).union(
-            large.groupBy("u").agg(F.min("v").alias("v")))
-        edges = save(oriented(small), "links")
 
 
 def join_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:

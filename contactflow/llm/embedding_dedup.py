@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.llm.blocks import deal_blocks
-from contactflow.llm.components import components, join_roots
+from contactflow.llm.components import join_roots
 from contactflow.llm.storage import save
+from contactflow.operators.links import components
 
 #: Vectors that are compared with each other at once, and standard errors allowed to an estimate.
 BLOCK, ERRORS = 4096, 4.0

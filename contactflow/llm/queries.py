@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactflow.llm import embedding_dedup, language, mixing, packing, pii, simhash, syncmers, token_counts, toxicity, warc
+from contactflow.llm import embedding_dedup, language, mixing, packing, pii, simhash, token_counts, toxicity, warc
 from contactflow.llm.storage import new_folder, save, send_fewer_rows
 
 CAPACITY = 4096
@@ -86,22 +86,6 @@ def web_archives(spark: SparkSession, base_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fingerprint each document and a copy whose last quarter comes from the next document, and compare them."""
-    docs = _table(spark, base_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = docs.select("*", F.char_length("text").cast("long").alias("n_chars"), syncmers.anchors(F.col("text")).alias("found"))
-    beside = syncmers.with_next(found, "doc_id", {"next_text": "text", "next_found": "found"})
-    changed = F.floor(F.col("n_chars") / 4).cast("int")
-    edited = beside.withColumn("edited", F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - changed).cast("int")),
-                                                  F.substring("next_text", F.lit(1), changed)))
-    again = edited.withColumn("edited_found", syncmers.anchors(F.col("edited")))
-    return again.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), syncmers.fingerprint(F.col("found")).alias("fingerprint"),
-        syncmers.fingerprint(F.col("edited_found")).alias("edited_fingerprint"),
-        syncmers.likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),
-        syncmers.likeness(F.col("found"), F.col("next_found")).alias("near_next"))
-
-
 def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash of every document and the group of documents within four differing bits."""
     found = simhash.near_duplicates(_table(spark, base_dir, "documents"), words=4, max_bits=4)

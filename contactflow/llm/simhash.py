@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactflow.llm.blocks import deal_blocks
-from contactflow.llm.components import components, join_roots
+from contactflow.llm.components import join_roots
 from contactflow.llm.storage import save, send_fewer_rows
+from contactflow.operators.links import components
 
 #: Reference fingerprints, drawn once with a fixed seed.
 PIVOTS = np.random.default_rng(11).integers(0, 1 << 63, 12, np.uint64) * np.uint64(2) + np.uint64(1)

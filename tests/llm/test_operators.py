@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from contactflow.llm import embedding_dedup, language, mixing, packing, pii, simhash, syncmers, token_counts, toxicity, warc
-from contactflow.llm.components import components
+from contactflow.operators.links import components
 
 WORDS = "river stone amber violet quiet lantern meadow copper thistle harbour willow ember".split()
 
