@@ -14,6 +14,7 @@ from __future__ import annotations
 import struct
 from collections import Counter
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -31,18 +32,32 @@ PIECES = "doc_id {doc_id}, piece int, start long, length long, ids binary, part
 
 @lru_cache(maxsize=2)
 def word_ids(tokenizer: str) -> WordCache:
-    """Token ids of a word as little-endian unsigned 32-bit numbers, for a tokenizer that splits at white space."""
+    """Token ids of a word as little-endian unsigned 32-bit numbers.
+
+    The tokenizer must split at white space, lower-case, and spell letters as bytes.
+    """
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     encoder = Tokenizer.from_file(tokenizer)
     encoder.encode_special_tokens = True
-    model = encoder.model
+    model, spelling = encoder.model, ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def one_token_run(low: str) -> bool:
+        """Whether these are only Latin, Greek or Cyrillic letters, which the tokenizer neither splits nor changes.
+
+        A capital sigma may have become a final one here, which the tokenizer never writes.
+        """
+        return low.isalpha() and max(low) < "\u0530" and "ς" not in low and is_normalized("NFC", low)
 
     def encode(word: str) -> bytes:
-        if word.isascii() and word.isalpha():  # one pre-token, which only needs lower case
-            ids = [t.id for t in model.tokenize(word.lower())]
-        elif word[-1:] in (".", ",") and word[:-1].isalpha():
+        low = word.lower()
+        if low.isascii() and low.isalpha():
+            ids = [t.id for t in model.tokenize(low)]
+        elif low[-1:] in (".", ",") and low[:-1].isalpha():
             return cache[word[:-1]] + cache[word[-1]]
+        elif one_token_run(low):
+            ids = [t.id for t in model.tokenize(spelling.pre_tokenize_str(low)[0][0])]
         else:
             ids = encoder.encode(word, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)

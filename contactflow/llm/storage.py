@@ -25,8 +25,12 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def send_fewer_rows(spark: SparkSession, rows: int = 2000) -> None:
-    """Have Spark send Python at most this many rows at once: each holds a whole text, which can be long."""
+def send_fewer_rows(spark: SparkSession, rows: int = 2000, size: str = "8m") -> None:
+    """Have Spark send Python at most this many rows, or little more than this size, at once.
+
+    Each row holds a whole text, and texts can be long.
+    """
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(key)) <= rows:
         spark.conf.set(key, str(rows))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)

@@ -24,7 +24,7 @@ class Words(NamedTuple):
         return ends[self.starts[1:]] - ends[self.starts[:-1]]
 
 
-def word_tables(texts: pa.Array, size: int = 1 << 22) -> Iterator[Words]:
+def word_tables(texts: pa.Array, size: int = 1 << 21) -> Iterator[Words]:
     """Split texts at ASCII white space; each table covers some ``size`` bytes of whole texts.
 
     A null text has no words.  Empty words can occur at a text's ends.

@@ -177,6 +177,17 @@ def test_pieces_round_trip_and_fill_sequences(spark, docs, tokenizer):
     assert len(places) <= -(-sum(map(len, ids.values())) // 256) + 1
 
 
+def test_word_ids_equal_the_tokenizers_own(tokenizer):
+    from tokenizers import Tokenizer
+
+    encoder, ids = Tokenizer.from_file(tokenizer), packing.word_ids(tokenizer)
+    draw = random.Random(12)
+    letters = [chr(c) for c in range(0x41, 0x600) if chr(c).isalpha()]
+    made = ["".join(draw.choices(letters, k=draw.randint(1, 6))) + draw.choice(["", ".", ",", "!"]) for _ in range(3000)]
+    for word in ["ΟΔΟΣ", "İ.", "e\u0301t", "\u212aelvin", "l'été", "Été,", "ʹa", *made]:
+        assert list(struct.unpack(f"<{len(ids[word]) // 4}I", ids[word])) == encoder.encode(word, add_special_tokens=False).ids, word
+
+
 def test_plan_places_every_length_once():
     draw = random.Random(9)
     for _ in range(60):
