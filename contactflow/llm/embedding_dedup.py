@@ -73,7 +73,7 @@ def close_pairs(vectors: np.ndarray, threshold: float, left: np.ndarray, right:
             yield x[good], y[good]
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.99) -> DataFrame:
+def near_duplicates(vectors: DataFrame, threshold: float = 0.9, recall: float = 0.999999) -> DataFrame:
     """Link ``vectors`` (vec_id, embedding) whose cosine is at least ``threshold``.
 
     Returns ``vec_id, n_links, component_id``, one row per input row: how many

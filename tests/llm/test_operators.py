@@ -107,6 +107,22 @@ def test_embedding_links_equal_brute_force(spark, monkeypatch):
     assert all(found[i]["n_links"] == 0 and found[i]["component_id"] == i for i in range(len(vectors), len(found)))
 
 
+def test_embedding_links_just_above_the_threshold_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 256)
+    draw = np.random.default_rng(3)
+    first, second = draw.standard_normal((2, 1500, 24))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    second -= (first * second).sum(axis=1, keepdims=True) * first
+    second /= np.linalg.norm(second, axis=1, keepdims=True)
+    vectors = np.concatenate([first, 0.901 * first + np.sqrt(1 - 0.901 ** 2) * second])
+    linked = vectors @ vectors.T >= 0.9
+    np.fill_diagonal(linked, False)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r for r in embedding_dedup.near_duplicates(rows).collect()}
+    assert [found[i]["n_links"] for i in range(len(vectors))] == linked.sum(axis=1).tolist()
+    assert [found[i]["component_id"] for i in range(len(vectors))] == roots(len(vectors), zip(*np.nonzero(linked)))
+
+
 #: Invented personal data and look-alikes.
 PRIVATE = ["write to a.b@c.example, x@y or @z.example", "a@b@c.d.e.", "10.0.0.1 and 999.1.1.1 and 1.2.3.4.5.6.7.8", "4111 1111 1111 1111",
            "4111 1111 1111 1112", "+1 (555) 010-9999 x", "+12", "1.2.3", "9" * 5000, "a" * 5000 + "@", "+1 2 3 4 5 6 7 8 9 0-", ""]
