@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from contactflow.llm import language, mixing, packing, pii, simhash
 from contactflow.llm.queries import CAPACITY, tokenizer_file
-from contactflow.llm.storage import save
+from contactflow.llm.storage import save, send_fewer_rows
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,10 +23,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, words=4, max_bits=4)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the first document of each near-duplicate group by doc_id, null last.
+
+    Rows are told apart by a number of their own, as a doc_id can be null or repeated.
+    """
+    send_fewer_rows(spark)
+    rows = save(docs.select("*", F.xxhash64(*docs.columns).alias("_hash"), F.monotonically_increasing_id().alias("_row"),
+                            simhash.fingerprints(F.col("text"), words=4).alias("fingerprint")), "numbered")
+    groups = simhash.link_groups(rows.select(F.col("_row").alias("doc_id"), "fingerprint"), max_bits=4)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_hash", "_row")
+    first = (rows.groupBy("fingerprint").agg(F.min(order).alias("first")).join(groups, "fingerprint")
+             .groupBy("component_id").agg(F.min("first").alias("first")).select("first._row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +44,16 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources come near their target sizes."""
-    copies = mixing.mix(docs, weights=[3, 1, 2]).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).drop("_copy", "copies")
+    """Repeat or leave out documents so that sources come near their target sizes.
+
+    Documents of one source that repeat a doc_id are drawn alike; those without one are drawn by their text.
+    """
+    drawn = docs.withColumn("_id", F.coalesce("doc_id", F.xxhash64("text").cast(docs.schema["doc_id"].dataType)))
+    mixed = mixing.mix(drawn.select(F.col("_id").alias("doc_id"), "source", "text"), weights=[3, 1, 2])
+    # Copies follow from id and source, so one row for each pair of them serves all its documents.
+    copies = mixed.where("copies > 0").select(F.col("doc_id").alias("_drawn"), F.col("source").alias("_source"), "copies").distinct()
+    return (drawn.join(copies, (F.col("_id") == F.col("_drawn")) & F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
