@@ -15,8 +15,13 @@ from contactflow.llm.storage import save, send_fewer_rows
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language, and name the language where it was missing."""
+    """Drop documents without a recognisable language, and name the language where it was missing.
+
+    If no document has a language to learn from, all that have a letter stay, without one.
+    """
     model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", language.predict(spark, model, F.col("text")))
     return (found.where((F.col("_found.lang_pred") != language.UNDETERMINED) & (F.col("_found.score") >= 0.5))
             .withColumn("lang", F.coalesce("lang", "_found.lang_pred")).drop("_found"))

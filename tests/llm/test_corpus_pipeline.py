@@ -29,3 +29,8 @@ def test_mixing_takes_each_row_as_often_as_decided(spark):
     assert all(taken[i, t] == decided[i, s] for i, t, s, _ in rows if i is not None)
     unnamed = [taken[None, t] for i, t, _, _ in rows if i is None]
     assert sum(unnamed) > 0 and max(unnamed) <= 2
+
+
+def test_documents_with_letters_stay_when_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", "s", None), (2, "12 !?", "s", None), (3, None, "s", None), (4, "天气", "s", None)], SCHEMA)
+    assert {r["doc_id"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()} == {1, 4}
