@@ -1,21 +1,27 @@
 """Document fingerprints from closed syncmers, in Spark SQL functions only.
 
-A run of words is kept where the smallest hash among its single words is its
-first or its last.  Whether a run is kept depends on that run alone, not on
-its neighbours, so texts that share a passage share its anchors wherever the
-passage stands, and edits elsewhere leave them as they are.
+A run of characters is kept where the smallest hash among the short pieces
+inside it is that of its first or its last piece.  Whether a run is kept
+depends on that run alone, not on its neighbours, so texts that share a passage
+share its anchors wherever the passage stands, and edits elsewhere leave them
+as they are.  Characters serve every script, with or without spaces.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-#: Words in a run; of the runs about two in five are kept.
-RUN = 5
-#: Texts of fewer characters are cut into runs of characters.
-SHORT = 100
+#: Characters in a piece, and pieces in a run of 24 characters; of these runs about one in ten is kept.
+PIECE, PIECES = 4, 21
+#: Characters in a short run; of these about two in five are kept.
+SHORT_RUN = 5
+#: Texts of fewer characters have anchors of short runs too, the fewer the longer the text.
+FADE = 200
 
 
 def _let(value: Column, use) -> Column:
@@ -23,27 +29,43 @@ def _let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def anchors(text: Column, run: int = RUN) -> Column:
+def _closed(hashes: Column, pieces: int, step: int = 1) -> Column:
+    """Hashes of the runs of ``pieces`` pieces whose smallest is the first or the last; every ``step``-th piece covers a run."""
+    def anchor(first: Column, i: Column) -> Column:
+        last = F.get(hashes, i + (pieces - 1))
+
+        def smallest(end: Column) -> Column:
+            return reduce(and_, [end <= F.get(hashes, i + j) for j in range(1, pieces - 1)])
+
+        return F.when(F.when(first <= last, smallest(first)).otherwise(smallest(last)),
+                      F.hash(*[F.get(hashes, i + j) for j in range(0, pieces, step)]))
+
+    # Where a run would go past the end its last piece is null, and so is the anchor.
+    return F.array_compact(F.transform(hashes, anchor))
+
+
+def anchors(text: Column) -> Column:
     """Hashes of the closed syncmers of a text, in its order.
 
-    Words end at ASCII white space; in a text of fewer than ``SHORT`` characters
-    each character counts as a word.  A text of fewer than ``run`` words has one
-    anchor for all of them; a null text or one without words has none.
+    A stretch of ASCII white space counts as one space.  Long runs of
+    characters serve texts of every length.  A text of fewer than ``FADE``
+    characters holds few of them, so anchors of short runs follow; which of
+    these are left out grows evenly with the length, so texts of nearly the
+    same length stay comparable.  A text in which no run is kept has one anchor
+    for all of it; a null text or one of white space only has none.
     """
     clean = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]++", " "))
-    words = F.transform(F.when(F.char_length(text) < SHORT, F.split(clean, "")).otherwise(F.split(clean, " ")), lambda w: F.hash(w))
-
-    def kept(hashes: Column) -> Column:
-        def anchor(i: Column) -> Column:
-            parts = [F.get(hashes, i + j) for j in range(run)]
-            inner = F.least(*parts[1:-1])
-            return F.when((parts[0] <= F.least(inner, parts[-1])) | (parts[-1] <= F.least(inner, parts[0])), F.hash(*parts))
 
-        runs = F.sequence(F.lit(0), F.size(hashes) - run)
-        return F.when(F.size(hashes) >= run, F.array_compact(F.transform(runs, anchor))).otherwise(
-            F.array(F.aggregate(hashes, F.lit(0), lambda a, b: F.hash(a, b))))
+    def of_characters(hashes: Column) -> Column:
+        size = F.size(hashes)
+        pieces = F.transform(hashes, lambda h, i: F.when(i <= size - PIECE, F.hash(h, *[F.get(hashes, i + j) for j in range(1, PIECE)])))
+        long = _let(pieces, lambda p: _closed(p, PIECES, PIECE))
+        short = F.filter(_closed(hashes, SHORT_RUN), lambda h: F.pmod(h, F.lit(FADE)) >= size)
+        whole = F.array(F.aggregate(hashes, F.lit(0), lambda a, b: F.hash(a, b)))
+        return _let(F.when(size < FADE, F.concat(long, short)).otherwise(long), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
-    return F.when(F.coalesce(text, F.lit("")).rlike(r"[^\x20\x09-\x0D]"), _let(words, kept)).otherwise(F.array().cast("array<int>"))
+    hashes = F.transform(F.split(clean, ""), lambda c: F.hash(c))
+    return F.when(F.coalesce(text, F.lit("")).rlike(r"[^\x20\x09-\x0D]"), _let(hashes, of_characters)).otherwise(F.array().cast("array<int>"))
 
 
 def fingerprint(found: Column) -> Column:

@@ -271,6 +271,17 @@ def test_anchors_depend_on_their_run_alone(spark, docs):
     assert odd[0] == odd[1] == odd[2] == [] and odd[3] == odd[4] != [] and len(odd[5]) == 1
 
 
+def test_anchors_survive_edits_in_any_script_and_length(spark):
+    draw = random.Random(15)
+    unspaced = "".join(chr(draw.randrange(0x4E00, 0x9F00)) for _ in range(400))
+    sides = prose(16, 40)
+    pairs = [(unspaced, unspaced[:300] + unspaced[:100]), (unspaced[:40], unspaced[:30] + unspaced[90:100]),
+             (sides[:99], sides[:101]), (sides[:199], sides[:201])]
+    both = spark.createDataFrame(pairs, "a string, b string").select(syncmers.anchors(F.col("a")).alias("a"), syncmers.anchors(F.col("b")).alias("b"))
+    found = both.select(syncmers.likeness(F.col("a"), F.col("b"))).collect()
+    assert min(r[0] for r in found[:2]) > 0.5 and min(r[0] for r in found[2:]) > 0.8, found
+
+
 def test_next_row_wraps_round_and_crosses_ranges(spark):
     ids = random.Random(5).sample(range(10_000), 500)
     rows = spark.createDataFrame([(i, f"t{i}") for i in ids], "k long, v string").repartition(5)
