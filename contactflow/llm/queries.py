@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactflow.llm import embedding_dedup, language, mixing, packing, pii, simhash, token_counts, toxicity, warc
+from contactflow.llm import (embedding_dedup, fill_middle, language, licenses, mixing, packing, pii, simhash, token_counts,
+                             toxicity, vector_codes, warc)
 from contactflow.llm.storage import new_folder, save, send_fewer_rows
 
 CAPACITY = 4096
@@ -98,3 +99,32 @@ def languages(spark: SparkSession, base_dir: str) -> DataFrame:
     model = language.fit(docs.where(~held_out(F.col("doc_id"))))
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                        language.predict(spark, model, F.col("text")).alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def license_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where documents name the MIT, Apache and GPL licences, and all licences they state."""
+    docs = _table(spark, base_dir, "documents")
+    found = docs.select("doc_id", licenses.scan(spark, F.col("text")).alias("found")).select("doc_id", "found.*")
+    places = F.transform("names", lambda n: n["word"])
+    return found.select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"), F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.transform("names", lambda n: n["label"]))), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"), "score", "permissive")
+
+
+def rearranged_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents rearranged to be filled in, with digests of the output and of the text restored from it."""
+    made = fill_middle.transform(_table(spark, base_dir, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, their errors, and the summed error of each label."""
+    vectors = _table(spark, base_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.fit(vectors)
+    coded = save(vector_codes.encode(vectors, books), "codes")
+    sums = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
