@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from contactflow.functions.text import col_or, fold_ascii, squeeze, strip_ws
 
-#: The standard named character references that end in a semicolon.
-NAMED_REFERENCES = {name[:-1]: char for name, char in html5.items() if name.endswith(";")}
+#: The standard named character references that end in a semicolon, those of common characters first, as Spark looks them up in this order.
+NAMED_REFERENCES = {name[:-1]: char for name, char in sorted(html5.items(), key=lambda x: (len(x[1]), x[1])) if name.endswith(";")}
 
 #: Elements whose content is not visible text, and comments.
 _HIDDEN = r"(?is)<!--.*?(-->|$)|<script\b[^>]*>.*?(</script\s*>|$)|<style\b[^>]*>.*?(</style\s*>|$)"
@@ -86,7 +86,16 @@ def meta_published(c) -> Column:
     return _meta_value(col_or(c), "itemprop", "datePublished")
 
 
-_JSONLD = r'(?is)<script[^>]+type="application/ld\+json"[^>]*>(.*?)</script>'
+#: A script element, and the type of those that hold linked data.
+_SCRIPT = r"(?is)<script\b.*?</script\s*+>"
+_LINKED_DATA = r"""(?i)\stype\s*+=\s*+["']?application/ld\+json\b"""
+
+
+def _linked_data(html: Column) -> Column:
+    """The contents of a page's JSON-LD script elements, in document order."""
+    elements = F.transform(F.regexp_extract_all(html, F.lit(_SCRIPT), 0), lambda e: F.split(e, ">", 2))
+    return F.transform(F.filter(elements, lambda e: e[0].rlike(_LINKED_DATA)),
+                       lambda e: F.regexp_replace(e[1], "</[^<]*+$", ""))
 
 
 def jsonld_video_objects(c) -> Column:
@@ -95,7 +104,7 @@ def jsonld_video_objects(c) -> Column:
     A block holding one object counts alone; a list contributes its items.
     Unparsable blocks and non-object items are skipped.  Document order is kept.
     """
-    blocks = F.regexp_extract_all(col_or(c), F.lit(_JSONLD), 1)
+    blocks = _linked_data(col_or(c))
     as_list = F.transform(blocks, lambda b: F.from_json(
         F.when(F.ltrim(b).startswith("["), F.trim(b)).otherwise(F.concat(F.lit("["), F.trim(b), F.lit("]"))),
         "array<string>"))

@@ -7,6 +7,7 @@ the executors and never call back into Python.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 from pyspark.sql import Column
@@ -36,6 +37,16 @@ def squeeze(c) -> Column:
     return F.trim(F.regexp_replace(col_or(c), _WS_RUN, " "))
 
 
+def whole_words(terms) -> str:
+    """A pattern for any of ``terms`` between word boundaries, ignoring case."""
+    return r"(?iU)\b(?:" + "|".join(map(re.escape, terms)) + r")\b"
+
+
+def without_parentheses(c) -> Column:
+    """Text without ``(...)`` groups."""
+    return F.regexp_replace(col_or(c), r"\([^)]*\)", "")
+
+
 def empty_to_null(c) -> Column:
     c = col_or(c)
     return F.when(c != "", c)
@@ -103,7 +114,7 @@ def clean_company(c, separator: str = ANY_DASH) -> Column:
     pieces = F.split(c, separator)
     nonblank = F.filter(pieces, lambda p: F.regexp_replace(p, _WS_EDGES, "") != "")
     last = F.when(F.size(nonblank) > 0, F.element_at(nonblank, -1)).otherwise(c)
-    cleaned = squeeze(F.regexp_replace(last, r"\([^)]*\)", ""))
+    cleaned = squeeze(without_parentheses(last))
     return F.when(~is_blank(c), empty_to_null(cleaned))
 
 
@@ -190,23 +201,31 @@ def fold_ascii(c) -> Column:
 # Person names
 # --------------------------------------------------------------------------
 
-#: Patterns deleted from an ASCII-folded name before it is split, in order:
-#: quoted nicknames (shortest span between two quote marks), generational
-#: suffixes followed by a word boundary, and parenthesised parts.
-NAME_STRIP_PATTERNS = (
-    r"""["'][^"']*+["']""",
-    r"(?i)\b(?:[JS]r\.|I{2,3}|IV)\b",
-    r"[(][^)]*+[)]",
-)
-
-
-def name_tokens(c, strip_patterns=NAME_STRIP_PATTERNS) -> Column:
-    """ASCII name tokens after removing nicknames, suffixes and parentheses."""
-    n = strip_ws(fold_ascii(col_or(c)))
-    for pattern in strip_patterns:
-        n = F.regexp_replace(n, pattern, "")
-    parts = F.split(strip_ws(n), _WS_RUN)
-    return F.coalesce(F.filter(parts, lambda p: p != ""), F.array().cast("array<string>"))
+#: Words after a surname that tell generations apart.
+GENERATIONS = ("Jr.", "Sr.", "II", "III", "IV")
+
+
+def without_quoted(c) -> Column:
+    """Text without what stands between two quote marks, straight ones of either kind, marks included.
+
+    Marks pair up from the left; one left over stays, with the text after it.
+    """
+    c = col_or(c)
+    parts = F.split(c, "[\"']")
+    outside = F.array_join(F.filter(parts, lambda _, i: i % 2 == 0), "")
+    last = F.element_at(parts, -1)
+    return F.when(F.size(parts) % 2 == 1, outside).otherwise(
+        F.concat(outside, F.substring(c, F.length(c) - F.length(last), F.length(last) + 1)))
+
+
+def name_tokens(c, generations=GENERATIONS) -> Column:
+    """ASCII name tokens without quoted nicknames, generation words and parentheses.
+
+    A generation word ends at a word boundary, so a dot at the very end keeps it.
+    """
+    full = without_quoted(strip_ws(fold_ascii(c)))
+    bare = without_parentheses(F.regexp_replace(full, whole_words(generations), ""))
+    return F.coalesce(F.filter(F.split(bare, _WS_RUN), lambda p: p != ""), F.array().cast("array<string>"))
 
 
 def first_name(tokens_col: Column) -> Column:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactflow.functions.text import col_or, is_blank
+from contactflow.functions.text import col_or, is_blank, whole_words
 
 #: Whole-word terms that make a title senior (matched ignoring case).
 SENIOR_TERMS = (
@@ -44,10 +44,6 @@ NARROW_ALLOWED = ("chief", "cmo", "cto", "cfo", "ceo", "vp", "svp", "evp",
                   "founder", "co-founder", "cofounder")
 
 
-def _whole_words(terms) -> str:
-    return r"(?iU)\b(?:" + "|".join(re.escape(t) for t in terms) + r")\b"
-
-
 def _word_starts(prefixes) -> str:
     return r"(?iU)\b(?:" + "|".join(re.escape(p) for p in prefixes) + ")"
 
@@ -62,13 +58,13 @@ class TitleRules:
     placeholders: tuple = TITLE_PLACEHOLDERS
 
     def deny_pattern(self) -> str:
-        parts = [_whole_words(self.junior_terms)]
+        parts = [whole_words(self.junior_terms)]
         if self.junior_prefixes:
             parts.append(_word_starts(self.junior_prefixes))
         return "|".join(f"(?:{p})" for p in parts)
 
     def allow_pattern(self) -> str:
-        return _whole_words(self.senior_terms)
+        return whole_words(self.senior_terms)
 
 
 DEFAULT_TITLE_RULES = TitleRules()

@@ -19,14 +19,24 @@ WITH folded AS (
         '€', 'EUR'), '£', 'PS'),
       '[^\x00-\x7f]', '', 'g') AS f
   FROM appearances),
+trimmed AS (
+  SELECT source_order, name,
+    regexp_replace(f, '^[\t\n\x0b\f\r \x1c-\x1f]+|[\t\n\x0b\f\r \x1c-\x1f]+$', '', 'g') AS f
+  FROM folded),
+-- Pieces between quote marks: every second one is inside a pair; a mark left over stays.
+pieces AS (
+  SELECT source_order, name, f, regexp_split_to_array(f, '[''"]') AS p FROM trimmed),
+unquoted AS (
+  SELECT source_order, name,
+    array_to_string(list_filter(p, lambda x, i: i % 2 = 1), '') ||
+      CASE WHEN len(p) % 2 = 0 THEN right(f, length(p[-1]) + 1) ELSE '' END AS u
+  FROM pieces),
 stripped AS (
   SELECT source_order, name,
-    regexp_replace(regexp_replace(regexp_replace(
-      regexp_replace(f, '^[\t\n\x0b\f\r \x1c-\x1f]+|[\t\n\x0b\f\r \x1c-\x1f]+$', '', 'g'),
-      '["''].*?["'']', '', 'g'),
-      '(?i)\b(Jr\.|Sr\.|II|III|IV)\b', '', 'g'),
+    regexp_replace(
+      regexp_replace(u, '(?i)\b(' || replace(array_to_string(['Jr.', 'Sr.', 'II', 'III', 'IV'], '|'), '.', '\.') || ')\b', '', 'g'),
       '\([^)]*\)', '', 'g') AS s
-  FROM folded),
+  FROM unquoted),
 toks AS (
   SELECT source_order, name,
     list_filter(regexp_split_to_array(s, '[\t\n\x0b\f\r \x1c-\x1f]+'), lambda t: t <> '') AS t
