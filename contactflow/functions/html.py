@@ -59,6 +59,13 @@ def page_text(c) -> Column:
     return F.lower(squeeze(fold_ascii(visible_text(c))))
 
 
+def text_segments(c) -> Column:
+    """The page's text nodes in document order, each as :func:`page_text` reads it; empty ones are left out."""
+    nodes = F.regexp_replace(F.regexp_replace(F.replace(col_or(c), F.lit("\0"), F.lit(" ")), _HIDDEN, "\0"), _TAG, "\0")
+    read = F.lower(squeeze(fold_ascii(decode_entities(nodes))))
+    return F.filter(F.transform(F.split(read, "\0"), lambda t: F.trim(t)), lambda t: t != "")
+
+
 #: A meta tag up to its end, which a ``>`` inside a quoted value isn't.
 _META = r'(?i)<meta(?:[^>"]++|"[^"]*+")*+'
 

@@ -147,75 +147,89 @@ def url_liveness(snapshot: DataFrame) -> DataFrame:
     return page_outcomes(snapshot.select("url", "attempt", "status", "final_url", "fetched_at"))
 
 
-def resolve_website(contacts: DataFrame, rules: DataFrame, snapshot: DataFrame,
-                    company_col: str = "company", separator: str = ANY_DASH) -> DataFrame:
-    """Give each contact a website, its source, an origin note and a confidence.
+def company_sites(companies: DataFrame, rules: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The website of each distinct non-null ``company_clean``.
 
     First case wins: no company information; the dictionary URL is live on
     the first attempt; it is live on a later attempt; the slug guess
-    ``https://www.<slug>.com`` is live; not found.  The company column is
-    replaced by its cleaned form, the last part between separators.
-
-    All work is done once per distinct company text: the cleaning rules per
-    distinct raw text, the dictionary and the fetch log per distinct cleaned
-    company.  The result is joined back to the contacts on the raw text
-    (null matching null); a firm that holds a large share of all contacts is
-    one row of that table, and AQE broadcasts it or splits the skewed side
-    at run time.
+    ``https://www.<slug>.com`` is live; not found.  Returns ``company_clean,
+    requested`` (the URL that led to the website), ``website`` and ``domain_note``.
     """
-    # Saved once: filters on the cleaned name (written here or inferred from the
-    # joins below) would otherwise be pushed through the distinct and re-run the
-    # cleaning rules on every contact row.
-    raw = materialize(contacts.select(F.col(company_col).alias("_raw")).distinct()
-                      .withColumn("company_clean", clean_company(F.col("_raw"), separator)))
-    companies = add_slug_columns(raw.select("company_clean").where(F.col("company_clean").isNotNull())
-                                 .distinct())
-    best = (rule_matches(companies.select("company_clean"), rules)
+    named = add_slug_columns(companies.select("company_clean").where(F.col("company_clean").isNotNull()).distinct())
+    best = (rule_matches(named.select("company_clean"), rules)
             .groupBy("company_clean")
             .agg(F.min(F.struct("priority", "domain")).alias("_r")))
-    live = url_liveness(snapshot).select("url", "live", "attempt", "final_url")
-    m = live.select(F.col("url").alias("mapped_url"), F.col("live").alias("m_live"),
-                    F.col("attempt").alias("m_attempt"), F.col("final_url").alias("m_final"))
-    s = live.select(F.col("url").alias("slug_url"), F.col("live").alias("s_live"),
-                    F.col("final_url").alias("s_final"))
-    per_company = (companies.join(best, "company_clean", "left")
+    live = url_liveness(snapshot).where("live").select("url", "attempt", "final_url")
+    m = live.select(F.col("url").alias("mapped_url"), F.col("attempt").alias("m_attempt"), F.col("final_url").alias("m_final"))
+    s = live.select(F.col("url").alias("slug_url"), F.lit(True).alias("s_live"), F.col("final_url").alias("s_final"))
+    per_company = (named.join(best, "company_clean", "left")
                    .withColumn("mapped_url", F.when(F.col("_r.domain").isNotNull(),
                                                     F.concat(F.lit("https://"), F.col("_r.domain"))))
                    .join(m, "mapped_url", "left")
                    .join(s, "slug_url", "left"))
-    no_info = (F.col("company_clean") == "") | (F.col("company_clean") == EN_DASH)
-    m_ok = F.coalesce(F.col("m_live"), F.lit(False))
-    s_ok = F.coalesce(F.col("s_live"), F.lit(False))
-    resolved = per_company.select(
-        "company_clean",
-        F.when(no_info, F.lit(None))
-         .when(m_ok, F.col("m_final"))
-         .when(s_ok, F.col("s_final")).alias("_website"),
-        F.when(no_info, F.lit(NO_COMPANY[0]))
-         .when(m_ok & (F.col("m_attempt") == 1), F.lit("mapped_known_domain"))
-         .when(m_ok, F.lit("verified_from_mapping"))
-         .when(s_ok, F.lit("verified_from_slug"))
-         .otherwise(F.lit(NOT_FOUND[0])).alias("domain_note"),
-    )
-    note = F.coalesce(F.col("domain_note"), F.lit(NO_COMPANY[0]))
-    website = F.when(F.col("company_clean").isNotNull(), F.col("_website"))
-    source = (F.when(note == NO_COMPANY[0], F.lit(NO_COMPANY[2]))
-              .when(note == NOT_FOUND[0], F.lit(NOT_FOUND[2]))
-              .otherwise(website))
-    confidence = (F.when(note.isin("mapped_known_domain", "verified_from_mapping"), F.lit("high"))
-                  .when(note == "verified_from_slug", F.lit("medium"))
-                  .otherwise(F.lit("low")))
-    per_raw = raw.join(resolved, "company_clean", "left").select(
-        "_raw", "company_clean", website.alias("_site"), source.alias("_source"),
-        note.alias("_note"), confidence.alias("_confidence"))
-    out_cols = [c for c in contacts.columns if c not in
-                ("website", "website_source", "domain_note", "domain_confidence")]
-    joined = contacts.join(per_raw, contacts[company_col].eqNullSafe(per_raw["_raw"]), "left")
-    return joined.select(
-        *[F.col("company_clean").alias(company_col) if c == company_col else contacts[c] for c in out_cols],
-        F.col("_site").alias("website"), F.col("_source").alias("website_source"),
-        F.col("_note").alias("domain_note"), F.col("_confidence").alias("domain_confidence"),
-    )
+    note = (F.when((F.col("company_clean") == "") | (F.col("company_clean") == EN_DASH), F.lit(NO_COMPANY[0]))
+            .when(F.col("m_attempt") == 1, F.lit("mapped_known_domain"))
+            .when(F.col("m_attempt").isNotNull(), F.lit("verified_from_mapping"))
+            .when(F.col("s_live"), F.lit("verified_from_slug"))
+            .otherwise(F.lit(NOT_FOUND[0])))
+
+    def by_origin(mapped: str, guessed: str):
+        return (F.when(F.col("domain_note").isin("mapped_known_domain", "verified_from_mapping"), F.col(mapped))
+                .when(F.col("domain_note") == "verified_from_slug", F.col(guessed)))
+
+    return per_company.withColumn("domain_note", note).select(
+        "company_clean", by_origin("mapped_url", "slug_url").alias("requested"),
+        by_origin("m_final", "s_final").alias("website"), "domain_note")
+
+
+def home_pages(contacts: DataFrame, rules: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The distinct URLs, as requested, by which the contacts' companies have a website."""
+    names = materialize(contacts.select("company").distinct().select(clean_company(F.col("company")).alias("company_clean")))
+    return company_sites(names, rules, snapshot).select("requested").where(F.col("requested").isNotNull()).distinct()
+
+
+def company_table(contacts: DataFrame, rules: DataFrame, snapshot: DataFrame, company_col: str = "company",
+                  separator: str = ANY_DASH) -> DataFrame:
+    """What contacts need from their company, one row per distinct company text (null included).
+
+    Returns the text as ``_raw``, the cleaned ``company``, ``website``, its
+    ``website_source`` (the website again, or why there is none),
+    ``domain_note`` and ``domain_confidence``.  Cleaning is done once per text,
+    and the dictionary and the fetch log are asked once per cleaned company.
+    """
+    # Saved once: filters on the cleaned name (written here or inferred from the
+    # joins below) would otherwise be pushed through the distinct and re-run the
+    # cleaning rules on every contact row.
+    raw = materialize(contacts.select(F.col(company_col).alias("_raw")).distinct()
+                      .withColumn("company_clean", clean_company(F.col("_raw"), separator)))
+    note = F.coalesce("domain_note", F.lit(NO_COMPANY[0]))
+    return raw.join(company_sites(raw, rules, snapshot), "company_clean", "left").select(
+        "_raw", F.col("company_clean").alias("company"), "website",
+        F.when(note == NO_COMPANY[0], F.lit(NO_COMPANY[2])).when(note == NOT_FOUND[0], F.lit(NOT_FOUND[2]))
+         .otherwise(F.col("website")).alias("website_source"),
+        note.alias("domain_note"),
+        F.when(note.isin("mapped_known_domain", "verified_from_mapping"), "high")
+         .when(note == "verified_from_slug", "medium").otherwise("low").alias("domain_confidence"))
+
+
+def attach_companies(contacts: DataFrame, table: DataFrame, company_col: str = "company") -> DataFrame:
+    """Give each contact the columns of its company in ``table`` (see :func:`company_table`).
+
+    The company text is replaced by its cleaned form.  A firm that holds a
+    large share of all contacts is one row of the table, which AQE broadcasts,
+    or else it splits the skewed side at run time.
+    """
+    facts = [c for c in table.columns if c not in ("_raw", "company")]
+    kept = [c for c in contacts.columns if c not in facts]
+    found = table.withColumnRenamed("company", "_clean")
+    joined = contacts.select(*kept).join(found, F.col(company_col).eqNullSafe(F.col("_raw")), "left")
+    return joined.select(*[F.col("_clean").alias(company_col) if c == company_col else c for c in kept], *facts)
+
+
+def resolve_website(contacts: DataFrame, rules: DataFrame, snapshot: DataFrame,
+                    company_col: str = "company", separator: str = ANY_DASH) -> DataFrame:
+    """Give each contact a website, its source, an origin note and a confidence (see :func:`company_sites`)."""
+    return attach_companies(contacts, company_table(contacts, rules, snapshot, company_col, separator), company_col)
 
 
 def host_of(url_col) -> F.Column:

@@ -121,11 +121,22 @@ def add_email_domain(df: DataFrame, suffixes: DataFrame, website_col: str = "web
             .drop("_w", "_site_domain"))
 
 
+def add_mail_facts(df: DataFrame, suffixes: DataFrame, preferences: DataFrame) -> DataFrame:
+    """Add ``email_domain`` and the domain's preferred ``patterns`` (null without an entry) to rows with website and company."""
+    prefs = preferences.select(F.col("domain").alias("_pd"), "patterns")
+    return (add_email_domain(df.drop("email_domain", "patterns"), suffixes)
+            .join(prefs, F.lower(F.col("email_domain")) == F.col("_pd"), "left").drop("_pd"))
+
+
+def add_guesses(df: DataFrame, name_col: str = "name") -> DataFrame:
+    """Add ``first``, ``last`` and the ``candidates`` array to rows with an ``email_domain``."""
+    return add_name_parts(df, name_col).withColumn("candidates", candidate_array(F.col("first"), F.col("last"), F.col("email_domain")))
+
+
 def add_candidates(df: DataFrame, suffixes: DataFrame, name_col: str = "name",
                    website_col: str = "website", company_col: str = "company") -> DataFrame:
     """Add ``first``, ``last``, ``email_domain`` and the ``candidates`` array."""
-    out = add_name_parts(add_email_domain(df, suffixes, website_col, company_col), name_col)
-    return out.withColumn("candidates", candidate_array(F.col("first"), F.col("last"), F.col("email_domain")))
+    return add_guesses(add_email_domain(df, suffixes, website_col, company_col), name_col)
 
 
 def email_candidate_rows(with_candidates: DataFrame) -> DataFrame:
@@ -137,16 +148,19 @@ def email_candidate_rows(with_candidates: DataFrame) -> DataFrame:
              F.col("c.email").alias("email"), F.col("c.label").alias("label"))
 
 
-def add_top_two(with_candidates: DataFrame, preferences: DataFrame) -> DataFrame:
-    """Add ``email_1``, ``email_2`` and ``patterns_tried`` using per-domain preferred patterns."""
-    prefs = preferences.select(F.col("domain").alias("_pd"), F.col("patterns").alias("_patterns"))
-    joined = with_candidates.join(prefs, F.lower(F.col("email_domain")) == F.col("_pd"), "left")
-    picked = pick_top_two(F.col("candidates"), F.col("_patterns"))
-    return (joined.withColumn("_pick", picked)
+def add_picks(with_candidates: DataFrame) -> DataFrame:
+    """Add ``email_1``, ``email_2`` and ``patterns_tried``, the domain's preferred ``patterns`` first."""
+    return (with_candidates.withColumn("_pick", pick_top_two(F.col("candidates"), F.col("patterns")))
             .withColumn("email_1", F.col("_pick.email_1"))
             .withColumn("email_2", F.col("_pick.email_2"))
             .withColumn("patterns_tried", F.when(F.size("candidates") > 0, F.col("_pick.patterns_tried")))
-            .drop("_pick", "_pd", "_patterns"))
+            .drop("_pick", "patterns"))
+
+
+def add_top_two(with_candidates: DataFrame, preferences: DataFrame) -> DataFrame:
+    """Add ``email_1``, ``email_2`` and ``patterns_tried`` using per-domain preferred patterns."""
+    prefs = preferences.select(F.col("domain").alias("_pd"), "patterns")
+    return add_picks(with_candidates.join(prefs, F.lower(F.col("email_domain")) == F.col("_pd"), "left").drop("_pd"))
 
 
 def email_confidence(email_1: Column) -> Column:
@@ -162,17 +176,20 @@ def confidence_by_label(email_1: Column, candidates: Column) -> Column:
     return F.when(email_1.isNull(), "low").when(best, "high").otherwise("medium")
 
 
-def email_enrichment(df: DataFrame, suffixes: DataFrame, preferences: DataFrame,
+def email_enrichment(df: DataFrame, suffixes: DataFrame | None = None, preferences: DataFrame | None = None,
                      keep_work_columns: bool = False, by_label: bool = False) -> DataFrame:
     """Add ``email_1``, ``email_2`` and ``email_confidence`` to every row; none is lost.
 
+    The domain and its patterns are looked up for each row, unless ``suffixes``
+    is left out: then they came with the company (see :func:`add_mail_facts`).
     The confidence follows the address's text, or with ``by_label`` its pattern.
 
     With ``keep_work_columns`` the domain, name parts, candidates and tried
     patterns stay on the result (used by the pattern audit).
     """
-    cols = [c for c in df.columns if c not in ("email_1", "email_2", "email_confidence")]
-    out = add_top_two(add_candidates(df.select(*cols), suffixes), preferences)
+    facts = () if suffixes is not None else ("email_domain", "patterns")
+    cols = [c for c in df.columns if c not in ("email_1", "email_2", "email_confidence", *facts)]
+    out = add_picks(add_guesses(df.select(*cols, *facts) if facts else add_mail_facts(df.select(*cols), suffixes, preferences)))
     first = F.col("email_1")
     out = out.withColumn("email_confidence",
                          confidence_by_label(first, F.col("candidates")) if by_label else email_confidence(first))

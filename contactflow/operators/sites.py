@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contactflow.functions.html import anchors, page_text
+from contactflow.functions.html import anchors, page_text, text_segments
 from contactflow.functions.text import is_blank
 from contactflow.functions.urls import authority, origin, resolve, with_scheme
 from contactflow.operators import companies
@@ -60,9 +60,9 @@ def seed_urls(websites: DataFrame, deep: bool = False, website_col: str = "websi
         .withColumn("seed_pos", F.col("seed_pos").cast("int"))
 
 
-def link_targets(url_col: str = "url", html_col: str = "html", limit: int = NORMAL.links_per_page,
+def link_targets(url_col: str = "url", html_col: str = "html", limit: int | None = NORMAL.links_per_page,
                  words=LINK_WORDS):
-    """Column: same-host targets of anchors whose text suggests a team page (first ``limit``)."""
+    """Column: same-host targets of anchors whose text suggests a team page (the first ``limit``, or all)."""
     url = F.col(url_col)
     pattern = "|".join(words)
     resolved = F.transform(
@@ -70,7 +70,8 @@ def link_targets(url_col: str = "url", html_col: str = "html", limit: int = NORM
         lambda a: F.struct(resolve(url, a["href"]).alias("target"), a["text"].alias("text")))
     kept = F.filter(resolved, lambda a: (authority(a["target"]) == authority(url))
                     & F.coalesce(a["text"].rlike(pattern), F.lit(False)))
-    return F.slice(F.array_distinct(F.transform(kept, lambda a: a["target"])), 1, limit)
+    targets = F.array_distinct(F.transform(kept, lambda a: a["target"]))
+    return targets if limit is None else F.slice(targets, 1, limit)
 
 
 def page_links(snapshot: DataFrame, limit: int = NORMAL.links_per_page) -> DataFrame:
@@ -85,6 +86,44 @@ def page_texts(snapshot: DataFrame) -> DataFrame:
     return companies.live_pages(snapshot, {"text": page_text(F.col("html"))})
 
 
+def main_texts(snapshot: DataFrame, least_pages: int = 3) -> DataFrame:
+    """``url, main_text`` of live pages with a body: their text without menus, footers and the like.
+
+    A text node is shared when it stands on at least ``least_pages`` pages of
+    its host and on more than half of them; pages with the same text count as
+    one.  Few nodes of a host can be on half of its pages, so each host's list
+    of them is short, however many pages it has.
+    """
+    pages = materialize(companies.live_pages(snapshot, {"segments": text_segments(F.col("html"))})
+                        .withColumn("host", companies.host_of("url")))
+    contents = pages.select("host", "segments").distinct()
+    sizes = contents.groupBy("host").agg(F.count("*").alias("_pages"))
+    common = (contents.select("host", F.explode(F.array_distinct("segments")).alias("segment"))
+              .groupBy("host", "segment").agg(F.count("*").alias("_on")).where(F.col("_on") >= least_pages)
+              .join(sizes, "host").where(F.col("_on") * 2 > F.col("_pages"))
+              .groupBy("host").agg(F.collect_list("segment").alias("_shared")))
+    own = F.filter("segments", lambda t: ~F.array_contains(F.coalesce("_shared", F.array().cast("array<string>")), t))
+    return pages.join(common, "host", "left").select("url", F.array_join(own, " ").alias("main_text"))
+
+
+def site_reach(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Every url that links lead to from each start, and the fewest clicks it takes.
+
+    ``starts`` has distinct ``start_url``, ``links`` distinct ``url, target``.
+    The search goes one click further at a time from the urls found last, and
+    never visits one twice, so it ends where cycles close.  Returns
+    ``start_url, url, clicks``, the start itself included.
+    """
+    last = materialize(starts.select("start_url", F.col("start_url").alias("url"), F.lit(0).alias("clicks")))
+    found, clicks = last, 0
+    while not last.isEmpty():
+        clicks += 1
+        reached = last.join(links, "url").select("start_url", F.col("target").alias("url")).distinct()
+        last = materialize(reached.join(found, ["start_url", "url"], "left_anti").withColumn("clicks", F.lit(clicks)))
+        found = found.unionByName(last)
+    return found
+
+
 def visit_budget(seeds: DataFrame, links: DataFrame, deep: bool = False) -> DataFrame:
     """The visit list per website: seeds, each followed by its links, cut at the budgets.
 
@@ -136,14 +175,21 @@ def name_mentions(contacts: DataFrame, visits: DataFrame, texts: DataFrame) -> D
                          mention(F.col("text"), F.col("first"), F.col("last")).alias("mentioned"))
 
 
-def site_mentions(contacts: DataFrame, seeds: DataFrame, snapshot: DataFrame, deep: bool = False) -> DataFrame:
+def site_mentions(contacts: DataFrame, seeds: DataFrame, snapshot: DataFrame, deep: bool = False,
+                  own_text: bool = False) -> DataFrame:
     """:func:`name_mentions` on the pages each website's visit list names.
 
     Links are read from seed pages only, and text from visited pages only.
+    With ``own_text`` a name in a menu or footer that a host's pages share
+    isn't a mention; that takes the text of all pages of the visited hosts.
     """
     seeds = materialize(seeds)
     links = page_links(companies.fetches_of(snapshot, seeds.select("seed_url")), budget(deep).links_per_page)
     visits = materialize(visit_budget(seeds, materialize(links), deep))
+    if own_text:
+        hosts = visits.select(companies.host_of("url").alias("_host")).distinct()
+        pages = snapshot.withColumn("_host", companies.host_of("url")).join(hosts, "_host", "left_semi").drop("_host")
+        return name_mentions(contacts, visits, main_texts(pages).withColumnRenamed("main_text", "text"))
     return name_mentions(contacts, visits, page_texts(companies.fetches_of(snapshot, visits.select("url"))))
 
 
@@ -153,17 +199,18 @@ def site_check_eligible(df: DataFrame) -> DataFrame:
                     & ~is_blank(F.col("name")) & ~is_blank(F.col("website")))
 
 
-def site_verification(df: DataFrame, snapshot: DataFrame, as_of, deep: bool = False) -> DataFrame:
+def site_verification(df: DataFrame, snapshot: DataFrame, as_of, deep: bool = False, own_text: bool = False) -> DataFrame:
     """Verify eligible contacts by the first visited page of their site that mentions them.
 
     A hit sets ``verified`` true, the page URL as ``verification_source`` and
     ``as_of`` as ``verified_at``; every other row passes unchanged.
+    ``own_text`` leaves out text that a site's pages share.
     """
     from contactflow.operators.emails import add_name_parts
 
     eligible = add_name_parts(site_check_eligible(df).select("source_order", "name", "website"))
     seeds = seed_urls(eligible, deep)
-    hits = (site_mentions(eligible, seeds, snapshot, deep)
+    hits = (site_mentions(eligible, seeds, snapshot, deep, own_text)
             .where("mentioned")
             .groupBy("source_order")
             .agg(F.min(F.struct("visit_pos", "url")).alias("_hit")))

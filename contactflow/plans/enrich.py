@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.functions.text import SPACED_DASH, clean_company
-from contactflow.operators import companies, dedup, emails, quality, review, titles
+from contactflow.operators import companies, dedup, emails, quality, review, similar, titles
 from contactflow.operators.ordering import add_section
 from contactflow.plans import inputs
 from contactflow.sources import rawcsv
@@ -32,13 +32,18 @@ def websites_of(spark: SparkSession, base_dir: str, contacts: DataFrame) -> Data
                                      inputs.snapshot(spark, base_dir, with_html=False))
 
 
+def company_table(spark: SparkSession, base_dir: str, contacts: DataFrame) -> DataFrame:
+    """Website, e-mail domain and address patterns of each company text of ``contacts``."""
+    sites = companies.company_table(contacts, inputs.domain_rules(spark, base_dir), inputs.snapshot(spark, base_dir, with_html=False))
+    return emails.add_mail_facts(sites, inputs.suffixes(spark, base_dir), inputs.preferences(spark, base_dir))
+
+
 def enrich(spark: SparkSession, base_dir: str, contacts: DataFrame, as_of=inputs.AS_OF,
            keep_work_columns: bool = False) -> DataFrame:
-    """Website, override verification and e-mail guesses for ``contacts``."""
-    resolved = websites_of(spark, base_dir, contacts)
+    """Website, override verification and e-mail guesses for ``contacts``, which meet their company's facts in one join."""
+    resolved = companies.attach_companies(contacts, company_table(spark, base_dir, contacts))
     verified = review.override_apply(resolved, inputs.overrides(spark, base_dir), as_of)
-    return emails.email_enrichment(verified, inputs.suffixes(spark, base_dir), inputs.preferences(spark, base_dir),
-                                   keep_work_columns=keep_work_columns)
+    return emails.email_enrichment(verified, keep_work_columns=keep_work_columns)
 
 
 def enriched(spark: SparkSession, base_dir: str, as_of=inputs.AS_OF) -> DataFrame:
@@ -53,6 +58,16 @@ def _resolved(spark, base_dir):
     return websites_of(spark, base_dir, inputs.appearances(spark, base_dir))
 
 
+def company_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cleaned company: its contacts, website, mail domain and preferred address patterns."""
+    counts = materialize(inputs.appearances(spark, base_dir, ["company"]).groupBy("company").agg(F.count("*").alias("contacts")))
+    table = company_table(spark, base_dir, counts).where(F.col("company").isNotNull())
+    facts = ["company", "website", "domain_note", "domain_confidence", "email_domain", "patterns"]
+    per_text = table.join(counts.withColumnRenamed("company", "_raw"), "_raw")
+    # Equal companies have equal facts, whichever of their texts they are taken from.
+    return per_text.groupBy("company").agg(F.sum("contacts").alias("contacts"), *[F.first(c).alias(c) for c in facts[1:]])
+
+
 def split_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lower-case ASCII first and last name of every contact."""
     df = inputs.appearances(spark, base_dir, ["source_order", "name"])
@@ -119,6 +134,11 @@ def override_audit(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return audit
 
 
+def review_suggestions(spark: SparkSession, base_dir: str, most: int = 2) -> DataFrame:
+    """The closest contacts for every review that matches none, at most ``most`` edits away."""
+    return similar.review_suggestions(inputs.overrides(spark, base_dir), inputs.appearances(spark, base_dir), most)
+
+
 def review_sheet_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The review sheet for each distinct senior contact; written as CSV in source order."""
     contacts = companies.add_clean_company(senior(spark, base_dir))

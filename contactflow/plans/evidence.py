@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactflow.operators import companies, emails, evidence, lists
+from contactflow.operators import companies, emails, evidence, lists, search
+from contactflow.operators.titles import senior_narrow
 from contactflow.plans import enrich, inputs, sites
 from contactflow.sources.sinks import materialize, output_dir, write_table
 from contactflow.sources.tables import read_saved
@@ -72,6 +73,12 @@ def video_evidence(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored_contacts(spark, base_dir).select(*EVIDENCE_COLUMNS)
 
 
+def evidence_search(spark: SparkSession, base_dir: str, most: int = 3) -> DataFrame:
+    """The video pages that best support contacts whose own video link is missing or dead."""
+    unsupported = scored_contacts(spark, base_dir).where((F.col("evidence_score") == 0) & senior_narrow("title"))
+    return search.evidence_search(unsupported, evidence.page_jsonld(inputs.snapshot(spark, base_dir)), most)
+
+
 def backfill_column(spark: SparkSession, base_dir: str) -> DataFrame:
     """Senior contacts whose video link is refilled from the raw appearances."""
     contacts = enrich.senior(spark, base_dir).drop("video_url")

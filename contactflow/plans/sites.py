@@ -50,6 +50,34 @@ def page_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return sites.page_texts(inputs.snapshot(spark, base_dir))
 
 
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each live page's own text, without the parts that most pages of its host share."""
+    return sites.main_texts(inputs.snapshot(spark, base_dir))
+
+
+def site_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every team or company page that links lead to from each company home page, and the clicks it takes.
+
+    ``live`` says whether the page was fetched successfully, ``guessed`` whether
+    it is among the pages that the deep site check would try anyway.
+    """
+    snapshot = inputs.snapshot(spark, base_dir)
+    starts = materialize(companies.home_pages(inputs.appearances(spark, base_dir, ["company"]), inputs.domain_rules(spark, base_dir),
+                                              inputs.snapshot(spark, base_dir, with_html=False)).toDF("start_url"))
+    # Links stay on their host, so only pages of the starts' hosts matter.
+    hosts = starts.select(companies.host_of("start_url").alias("_host")).distinct()
+    pages = snapshot.withColumn("_host", companies.host_of("url")).join(hosts, "_host", "left_semi")
+    links = materialize(companies.live_pages(pages, {"targets": sites.link_targets(limit=None)})
+                        .select("url", F.explode("targets").alias("target"))
+                        .withColumn("target", F.substring_index("target", "#", 1)).distinct())
+    found = sites.site_reach(starts, links)
+    live = companies.url_liveness(inputs.snapshot(spark, base_dir, with_html=False)).select("url", "live")
+    seeds = sites.seed_urls(starts, deep=True, website_col="start_url").select(
+        F.col("website").alias("start_url"), F.col("seed_url").alias("url"), F.lit(True).alias("guessed")).distinct()
+    return found.join(live, "url", "left").join(seeds, ["start_url", "url"], "left").select(
+        "start_url", "url", "clicks", F.coalesce("live", F.lit(False)).alias("live"), F.coalesce("guessed", F.lit(False)).alias("guessed"))
+
+
 def visit_budget(spark: SparkSession, base_dir: str, deep: bool = False) -> DataFrame:
     """Visit list of each resolved website, cut at the page budgets."""
     seeds = sites.seed_urls(_websites(spark, base_dir), deep)

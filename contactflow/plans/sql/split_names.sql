@@ -31,13 +31,13 @@ unquoted AS (
     array_to_string(list_filter(p, lambda x, i: i % 2 = 1), '') ||
       CASE WHEN len(p) % 2 = 0 THEN right(f, length(p[-1]) + 1) ELSE '' END AS u
   FROM pieces),
-stripped AS (
+stripped AS MATERIALIZED (
   SELECT source_order, name,
     regexp_replace(
       regexp_replace(u, '(?i)\b(' || replace(array_to_string(['Jr.', 'Sr.', 'II', 'III', 'IV'], '|'), '.', '\.') || ')\b', '', 'g'),
       '\([^)]*\)', '', 'g') AS s
   FROM unquoted),
-toks AS (
+toks AS MATERIALIZED (
   SELECT source_order, name,
     list_filter(regexp_split_to_array(s, '[\t\n\x0b\f\r \x1c-\x1f]+'), lambda t: t <> '') AS t
   FROM stripped)

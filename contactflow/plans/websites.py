@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactflow.functions.text import name_key
-from contactflow.operators import companies, review
+from contactflow.operators import companies, review, similar
 from contactflow.plans import inputs
 from contactflow.sources.sinks import output_dir
 from contactflow.sources.tables import table_path
@@ -47,6 +47,11 @@ def domain_rule_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return companies.rule_usage(df, inputs.domain_rules(spark, base_dir))
 
 
+def company_aliases(spark: SparkSession, base_dir: str, least: float = 0.6) -> DataFrame:
+    """Pairs of company spellings that share at least ``least`` of all their words."""
+    return similar.company_aliases(inputs.appearances(spark, base_dir, ["company"]), least)
+
+
 def page_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """One outcome per requested URL: its earliest successful fetch, if any."""
     return companies.page_lookup(inputs.snapshot(spark, base_dir))
