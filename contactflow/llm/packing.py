@@ -32,7 +32,7 @@ PIECES = "doc_id {doc_id}, piece int, start long, length long, ids binary, part
 
 @lru_cache(maxsize=2)
 def word_ids(tokenizer: str) -> WordCache:
-    """Token ids of a word as little-endian unsigned 32-bit numbers.
+    """Token ids of a word as little-endian unsigned 32-bit numbers, special tokens written in it included.
 
     The tokenizer must split at white space, lower-case, and spell letters as bytes.
     """
@@ -40,7 +40,6 @@ def word_ids(tokenizer: str) -> WordCache:
     from tokenizers.pre_tokenizers import ByteLevel
 
     encoder = Tokenizer.from_file(tokenizer)
-    encoder.encode_special_tokens = True
     model, spelling = encoder.model, ByteLevel(add_prefix_space=False, use_regex=False)
 
     def one_token_run(low: str) -> bool:
