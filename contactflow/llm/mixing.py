@@ -2,7 +2,9 @@
 
 Tokens are summed per source, each source gets a repetition rate, and each
 document is taken floor(rate) times plus once more with a probability equal to
-the rate's fraction, drawn from a hash of its id.
+the rate's fraction, drawn from a hash of its id.  Of the rates next to target
+/ size, the one whose draws come nearest to the target is taken, so that a
+source of few or uneven documents meets its target too.
 """
 
 from __future__ import annotations
@@ -54,6 +56,55 @@ def targets(sources: DataFrame, share: float, most: float) -> DataFrame:
         level = raised
 
 
+#: Draws are whole numbers below this; the first step of the search for a rate looks at so many ranges of them.
+DRAWS, RANGES = 1 << 40, 4096
+
+
+def draw(seed: int = 7) -> Column:
+    """A document's draw from its ``doc_id``, or from its ``text`` where that is null."""
+    return F.pmod(F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text"))), F.lit(DRAWS))
+
+
+def rates(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, seed: int = 7) -> DataFrame:
+    """How often documents of each source are taken: ``source, source_size, target, whole, below``.
+
+    Each document is taken ``whole`` times, and once more if its :func:`draw` is
+    less than ``below``.  Draws are summed up by range first; only documents of
+    the range in which a source meets its target are looked at one by one.
+    """
+    sized = save(docs.select("source", draw(seed).alias("draw"), word_count(F.col("text")).alias("size")), "sizes")
+    sums = save(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source_sizes")
+    weighted = sums.join(cyclic_weights(sums.select("source"), weights).withColumnRenamed("source", "s"),
+                         F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    aimed = save(targets(save(weighted, "source_weights"), share, most).withColumn("whole", F.floor(rate))
+                 .withColumn("more", F.col("target") - F.col("whole") * F.col("source_size")), "source_targets")
+    wanted = aimed.where("more > 0").select(F.col("source").alias("s"), "more")
+
+    def crossing(parts: DataFrame, by: str, before: Column) -> DataFrame:
+        """For each source the row of ``parts`` (source, by, size) in which the sum of sizes reaches what is wanted."""
+        running = Window.partitionBy("source").orderBy(by)
+        return (parts.withColumn("after", F.sum("size").over(running) + before).join(wanted, F.col("source").eqNullSafe(F.col("s")))
+                .where((F.col("after") >= F.col("more")) & (F.col("after") - F.col("size") < F.col("more"))))
+
+    ranges = sized.groupBy("source", F.floor(F.col("draw") / (DRAWS // RANGES)).alias("range")).agg(F.sum("size").alias("size"))
+    there = crossing(ranges, "range", F.lit(0)).select(F.col("s").alias("of"), "range", (F.col("after") - F.col("size")).alias("before"))
+    near = (sized.join(there, F.col("source").eqNullSafe(F.col("of")) & (F.floor(F.col("draw") / (DRAWS // RANGES)) == F.col("range")))
+            .groupBy("source", "draw", "before").agg(F.sum("size").alias("size")))
+    # The last document counts if the sum is nearer to what is wanted with it than without.
+    nearer = F.col("after") - F.col("more") < F.col("more") - (F.col("after") - F.col("size"))
+    last = crossing(near, "draw", F.col("before")).select(F.col("s").alias("of"), (F.col("draw") + nearer.cast("long")).alias("below"))
+    # Where rounding keeps the sum from reaching what is wanted, all documents are taken once more.
+    found = aimed.join(last, F.col("source").eqNullSafe(F.col("of")), "left").withColumn(
+        "below", F.coalesce("below", F.when(F.col("more") > 0, F.lit(DRAWS)).otherwise(0)))
+    return save(found.select("source", "source_size", "target", "whole", "below"), "rates")
+
+
+def copies(seed: int = 7) -> Column:
+    """How often a document is taken, on its row joined with its source's :func:`rates`."""
+    return F.col("whole") + (draw(seed) < F.col("below")).cast("long")
+
+
 def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0, seed: int = 7) -> DataFrame:
     """Decide how often each document of ``docs`` (doc_id, source, text) is taken.
 
@@ -62,13 +113,6 @@ def mix(docs: DataFrame, weights: list[float], share: float = 1.5, most: float =
     same rows give the same copies again; rows that repeat a doc_id are drawn
     alike.  A source without words has rate 0.
     """
-    sized = save(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
-    sums = save(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "source_sizes")
-    weighted = sums.join(cyclic_weights(sums.select("source"), weights).withColumnRenamed("source", "s"),
-                         F.col("source").eqNullSafe(F.col("s"))).drop("s")
-    rates = targets(save(weighted, "source_weights"), share, most).withColumnRenamed("source", "s")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / float(1 << 40)
-    return (sized.join(rates, F.col("source").eqNullSafe(F.col("s")), "left")
-            .select("doc_id", "source", "size", "source_size", "target",
-                    (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).alias("copies")))
+    by_source = rates(docs, weights, share, most, seed).withColumnRenamed("source", "s")
+    return (docs.select("doc_id", "source", "text").join(by_source, F.col("source").eqNullSafe(F.col("s")), "left")
+            .select("doc_id", "source", word_count(F.col("text")).alias("size"), "source_size", "target", copies(seed).alias("copies")))
