@@ -157,6 +157,25 @@ def test_trees_add_loose_formats_and_leave_clean_texts(spark):
     assert masked[:3] == ["call [PHONE] today", clean, None] and "[PHONE]" in masked[3] and "[EMAIL]" in masked[3]
 
 
+def test_trees_find_numbers_side_by_side_and_disguised_addresses(spark):
+    def number(i: int, size: int = 15) -> str:
+        digits = "".join(random.Random(i).choices("0123456789", k=size))
+        return next(digits + c for c in "0123456789" if pii.luhn(digits + c))
+
+    # Made up: card numbers, IP and phone numbers of nobody.
+    texts = [f"{prose(i, 9)} card {number(i)} from 10.{i % 256}.{i * 7 % 256}.{i % 200} or +1 555 {i % 900 + 100} {i * 13 % 9000 + 1000} now" for i in range(600)]
+    detector = pii.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
+    first, second = number(9001), number(9002)
+    text = f"pay {first} {second} today"
+    assert pii.base_spans(text) == []
+    assert [text[a:b] for kind, a, b, _ in pii.find(text, detector) if kind == "card"] == [first, second]
+    assert pii.masked(text, pii.find(text, detector)) == "pay [CARD] [CARD] today"
+    assert [s[0] for s in pii.find("host 10[.]20[.]30[.]4 is down", detector)] == ["ip"]
+    assert [s[0] for s in pii.find("host 2001:db8:0:1:2:3:4:1 is down", detector)] == ["ip"]
+    for clean in ("at 12:30:45 today", "std::vector a::b", "2026-05-01 12:30:45 2026-05-02", "mac aa:bb:cc:dd:ee:ff", "1 2 3 4 5 6 7 8 9 " * 20, " ".join(map(str, range(1950, 2020))), prose(8, 300)):
+        assert pii.find(clean, detector) == [], clean
+
+
 def test_token_counts_equal_greedy_search(spark, docs, tokenizer):
     vocabulary = ["a", "ab", "abc", "bcd", "cd", "d", "e", "abcde", "deab"]
     counter = token_counts.PieceCounter(vocabulary)
@@ -200,7 +219,7 @@ def test_word_ids_equal_the_tokenizers_own(tokenizer):
     draw = random.Random(12)
     letters = [chr(c) for c in range(0x41, 0x600) if chr(c).isalpha()]
     made = ["".join(draw.choices(letters, k=draw.randint(1, 6))) + draw.choice(["", ".", ",", "!"]) for _ in range(3000)]
-    for word in ["ΟΔΟΣ", "İ.", "e\u0301t", "\u212aelvin", "l'été", "Été,", "ʹa", *made]:
+    for word in ["<|endoftext|>", "a<|endoftext|>b", "<|EndOfText|>", "ΟΔΟΣ", "İ.", "e\u0301t", "\u212aelvin", "l'été", "Été,", "ʹa", *made]:
         assert list(struct.unpack(f"<{len(ids[word]) // 4}I", ids[word])) == encoder.encode(word, add_special_tokens=False).ids, word
 
 
@@ -230,7 +249,22 @@ def test_mix_meets_its_targets(spark, docs):
     weight = {s: [3, 1, 2][i % 3] for i, s in enumerate(order)}
     level = max(targets[s] / weight[s] for s in order)
     assert all(targets[s] == pytest.approx(min(2 * sizes[s], level * weight[s])) for s in order)
-    assert sorted(mixing.mix(docs, [3, 1, 2]).collect()) == sorted(rows) if None not in targets else True
+    taken = Counter()
+    for r in rows:
+        taken[r["source"]] += r["copies"] * r["size"]
+    # Each source comes as near as one document allows.
+    largest = {s: max(r["size"] for r in rows if r["source"] == s) for s in sizes}
+    assert all(abs(taken[s] - targets[s]) <= largest[s] for s in sizes), (taken, targets)
+    assert Counter(mixing.mix(docs.repartition(7), [3, 1, 2]).collect()) == Counter(rows)
+
+
+def test_small_documents_bring_a_source_close_to_its_target(spark):
+    docs = spark.createDataFrame([(i, f"s{i % 2}", prose(i, 1 + i % 9)) for i in range(3000)], "doc_id long, source string, text string")
+    taken, targets = Counter(), {}
+    for r in mixing.mix(docs, [3, 1], share=0.7).collect():
+        taken[r["source"]] += r["copies"] * r["size"]
+        targets[r["source"]] = r["target"]
+    assert all(abs(taken[s] - t) <= 5 for s, t in targets.items())
 
 
 def test_archives_round_trip(spark):
@@ -257,10 +291,6 @@ def test_damaged_records_are_refused(change):
         warc.decode_record(record.replace(*change))
 
 
-def plain_anchors(units: list) -> list:
-    return [tuple(units[i:i + 5]) for i in range(len(units) - 4)]
-
-
 def test_anchors_depend_on_their_run_alone(spark, docs):
     passage, rows = prose(11, 60), []
     for before, after in (("", ""), (prose(12, 31), ""), (prose(13, 17), prose(14, 40))):
