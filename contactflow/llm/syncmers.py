@@ -10,7 +10,6 @@ as they are.  Characters serve every script, with or without spaces.
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +34,8 @@ def _closed(hashes: Column, pieces: int, step: int = 1) -> Column:
         last = F.get(hashes, i + (pieces - 1))
 
         def smallest(end: Column) -> Column:
-            return reduce(and_, [end <= F.get(hashes, i + j) for j in range(1, pieces - 1)])
+            # Nested to the right, so that the first larger piece ends the comparison.
+            return reduce(lambda rest, here: here & rest, [end <= F.get(hashes, i + j) for j in range(pieces - 2, 0, -1)])
 
         return F.when(F.when(first <= last, smallest(first)).otherwise(smallest(last)),
                       F.hash(*[F.get(hashes, i + j) for j in range(0, pieces, step)]))
@@ -79,10 +79,16 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(each == 0, 1.0).otherwise(2 * common / each)
 
 
-def shared_places(a: Column, b: Column) -> Column:
-    """Where the anchors of ``a`` that ``b`` has too stand in both lists, as ``array<struct<at, other>>``."""
-    found = F.transform(a, lambda x, i: F.struct(i.alias("at"), (F.array_position(b, x).cast("int") - 1).alias("other")))
-    return F.filter(found, lambda p: p["other"] >= 0)
+def in_place(a: Column, b: Column) -> Column:
+    """How many anchors of ``a`` stand at the same place in ``b``, counted from the start.
+
+    Texts that begin alike agree there up to the first difference.
+    """
+    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)).cast("long")
+
+
+#: Rows in a range that one task works on.
+RANGE_ROWS = 20_000
 
 
 def with_next(docs: DataFrame, order: str, columns: dict[str, str]) -> DataFrame:
@@ -90,10 +96,11 @@ def with_next(docs: DataFrame, order: str, columns: dict[str, str]) -> DataFrame
 
     ``columns`` names the new columns and the ones they come from.  Rows are cut
     into ranges at values that occur, and the first row of each range is also
-    shown to the range before it, so no range needs to hold all rows.  Rows
-    with a null ``order`` come last.
+    shown to the range before it, so no range needs to hold all rows, and their
+    number grows with the rows.  Rows with a null ``order`` come last; which of
+    several rows with an equal or null ``order`` comes first is left open.
     """
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), docs.count() // RANGE_ROWS)
     low, found = docs.agg(F.min(order), F.percentile_approx(order, [i / parts for i in range(1, parts)], 10_000)).first()
     cuts = sorted({c for c in found or [] if c > low})
     edges = F.array(*[F.lit(c) for c in cuts]).cast(f"array<{docs.schema[order].dataType.simpleString()}>")

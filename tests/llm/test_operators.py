@@ -312,6 +312,22 @@ def test_anchors_survive_edits_in_any_script_and_length(spark):
     assert min(r[0] for r in found[:2]) > 0.5 and min(r[0] for r in found[2:]) > 0.8, found
 
 
+def test_anchors_equal_a_plain_search_for_runs(spark):
+    text = prose(21, 120)
+    size, pieces, step = syncmers.PIECE, syncmers.PIECES, syncmers.PIECE
+    parts = spark.createDataFrame([(i, *text[i:i + size]) for i in range(len(text) - size + 1)], "i int, a string, b string, c string, d string")
+    found = [r[1] for r in parts.select("i", F.hash(*[F.hash(c) for c in "abcd"])).orderBy("i").collect()]
+    runs = [found[i:i + pieces] for i in range(len(found) - pieces + 1)]
+    closed = [r[::step] for r in runs if min(r) in (r[0], r[-1])]
+    names = [f"p{k}" for k in range(len(closed[0]))]
+    hashed = spark.createDataFrame([(i, *r) for i, r in enumerate(closed)], "i int, " + ", ".join(f"{n} int" for n in names))
+    expected = [r[1] for r in hashed.select("i", F.hash(*names)).orderBy("i").collect()]
+    ours, same = spark.createDataFrame([(text, text[:300] + "#" + text[300:])], "t string, u string").select(
+        syncmers.anchors(F.col("t")), syncmers.in_place(syncmers.anchors(F.col("t")), syncmers.anchors(F.col("u")))).first()
+    assert ours == expected and len(expected) > 20
+    assert 0 < same < len(expected)
+
+
 def test_next_row_wraps_round_and_crosses_ranges(spark):
     ids = random.Random(5).sample(range(10_000), 500)
     rows = spark.createDataFrame([(i, f"t{i}") for i in ids], "k long, v string").repartition(5)
