@@ -8,9 +8,13 @@ are global aggregates computed in one pass each and combined map-side.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contactflow.functions.text import strip_ws
+from contactflow.sources.sinks import materialize
 from contactflow.sources.tables import require_columns
 
 #: Selection tiers, best first.
@@ -92,6 +96,45 @@ def tiered_top_n(df: DataFrame, n: int = DEFAULT_TARGET) -> DataFrame:
     return chosen.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def balanced_shortlist(scored: DataFrame, per_company: int = 3, per_video: int = 1, per_tier: int = 200) -> DataFrame:
+    """The best contacts while no company, video or tier takes more than its share, with ``rank`` in order of choice.
+
+    Contacts are gone through by tier, score (descending) and ``source_order``,
+    and one is chosen unless that breaks a limit.  Limits only ever get
+    tighter, so the search reads on in rounds: each takes the next few hundred
+    contacts whose company and video have room left, and chooses among them.
+    Only those rows come to the driver, at most ``per_tier`` times five in a
+    round, whatever the table's size.  Blank companies and videos that aren't
+    links have no limit.
+    """
+    firm, video = F.lower(strip_ws("company")), F.when(F.col("video_url").startswith("http"), F.col("video_url"))
+    keyed = materialize(scored.where(F.col("tier").isNotNull()).select(
+        "source_order", "tier", "score", F.when(firm != "", firm).alias("_firm"), video.alias("_video")))
+    order, taken = [F.col("score").desc(), F.col("source_order").asc()], {"_firm": Counter(), "_video": Counter()}
+    limits, chosen = {"_firm": per_company, "_video": per_video}, []
+    for name in TIERS:
+        left, ahead = per_tier, keyed.where(F.col("tier") == name)
+        while left:
+            open_ = ahead
+            for column, count in taken.items():
+                full = [value for value, n in count.items() if n >= limits[column]]
+                open_ = open_.where(F.col(column).isNull() | ~F.col(column).isin(full)) if full else open_
+            batch = open_.orderBy(*order).limit(5 * per_tier).collect()
+            if not batch:
+                break
+            for row in batch:
+                keys = [c for c in taken if row[c] is not None]
+                if left and all(taken[c][row[c]] < limits[c] for c in keys):
+                    chosen.append((row["source_order"], len(chosen) + 1))
+                    left -= 1
+                    for c in keys:
+                        taken[c][row[c]] += 1
+            last = batch[-1]
+            ahead = ahead.where((F.col("score") < last["score"]) | ((F.col("score") == last["score"]) & (F.col("source_order") > last["source_order"])))
+    ranks = scored.sparkSession.createDataFrame(chosen, "source_order bigint, rank int")
+    return scored.join(F.broadcast(ranks), "source_order")  # five tiers' places at most
+
+
 def tier_counts(shortlist: DataFrame) -> DataFrame:
     """Exactly one row per tier with its number of chosen rows (zeros included)."""
     counts = shortlist.agg(*[F.count_if(F.col("tier") == t).alias(t) for t in TIERS])

@@ -196,6 +196,13 @@ def tiered_top_n(spark: SparkSession, base_dir: str, n: int = quality.DEFAULT_TA
     return result
 
 
+def balanced_shortlist(spark: SparkSession, base_dir: str, per_company: int = 3, per_video: int = 1, per_tier: int = 200) -> DataFrame:
+    """The best contacts while no company, video or tier takes more than its share."""
+    scored = materialize(quality.add_tier_and_score(enriched(spark, base_dir)))
+    return quality.balanced_shortlist(scored, per_company, per_video, per_tier).select(
+        "source_order", "name", "company", "video_url", "tier", "score", "rank")
+
+
 def exclude_selected(spark: SparkSession, base_dir: str) -> DataFrame:
     """Enriched contacts the shortlist did not choose, with tier and score."""
     scored = materialize(quality.add_tier_and_score(enriched(spark, base_dir)))
