@@ -210,12 +210,15 @@ def without_quoted(c) -> Column:
 
     Marks pair up from the left; one left over stays, with the text after it.
     """
-    c = col_or(c)
-    parts = F.split(c, "[\"']")
-    outside = F.array_join(F.filter(parts, lambda _, i: i % 2 == 0), "")
-    last = F.element_at(parts, -1)
-    return F.when(F.size(parts) % 2 == 1, outside).otherwise(
-        F.concat(outside, F.substring(c, F.length(c) - F.length(last), F.length(last) + 1)))
+    def outside(text: Column) -> Column:
+        parts = F.split(text, "[\"']")
+        kept = F.array_join(F.filter(parts, lambda _, i: i % 2 == 0), "")
+        rest = F.length(F.element_at(parts, -1))
+        return F.when(F.size(parts) % 2 == 1, kept).otherwise(
+            F.concat(kept, F.substring(text, F.length(text) - rest, rest + 1)))
+
+    # The text is a lambda's argument, so that it is worked out once however often it is used.
+    return F.get(F.transform(F.array(col_or(c)), outside), F.lit(0))
 
 
 def name_tokens(c, generations=GENERATIONS) -> Column:

@@ -176,12 +176,12 @@ def confidence_by_label(email_1: Column, candidates: Column) -> Column:
     return F.when(email_1.isNull(), "low").when(best, "high").otherwise("medium")
 
 
-def email_enrichment(df: DataFrame, suffixes: DataFrame | None = None, preferences: DataFrame | None = None,
+def email_enrichment(df: DataFrame, suffixes: DataFrame | None, preferences: DataFrame,
                      keep_work_columns: bool = False, by_label: bool = False) -> DataFrame:
     """Add ``email_1``, ``email_2`` and ``email_confidence`` to every row; none is lost.
 
-    The domain and its patterns are looked up for each row, unless ``suffixes``
-    is left out: then they came with the company (see :func:`add_mail_facts`).
+    The domain is looked up for each row, unless ``suffixes`` is None: then it
+    came with the company (see :func:`add_mail_facts`).
     The confidence follows the address's text, or with ``by_label`` its pattern.
 
     With ``keep_work_columns`` the domain, name parts, candidates and tried
@@ -189,7 +189,9 @@ def email_enrichment(df: DataFrame, suffixes: DataFrame | None = None, preferenc
     """
     facts = () if suffixes is not None else ("email_domain", "patterns")
     cols = [c for c in df.columns if c not in ("email_1", "email_2", "email_confidence", *facts)]
-    out = add_picks(add_guesses(df.select(*cols, *facts) if facts else add_mail_facts(df.select(*cols), suffixes, preferences)))
+    # Preferences are joined after the candidates are made: a filter on the picks then doesn't repeat that work.
+    guessed = add_guesses(df.select(*cols, "email_domain")) if facts else add_candidates(df.select(*cols), suffixes)
+    out = add_top_two(guessed, preferences)
     first = F.col("email_1")
     out = out.withColumn("email_confidence",
                          confidence_by_label(first, F.col("candidates")) if by_label else email_confidence(first))

@@ -43,7 +43,7 @@ def enrich(spark: SparkSession, base_dir: str, contacts: DataFrame, as_of=inputs
     """Website, override verification and e-mail guesses for ``contacts``, which meet their company's facts in one join."""
     resolved = companies.attach_companies(contacts, company_table(spark, base_dir, contacts))
     verified = review.override_apply(resolved, inputs.overrides(spark, base_dir), as_of)
-    return emails.email_enrichment(verified, keep_work_columns=keep_work_columns)
+    return emails.email_enrichment(verified, None, inputs.preferences(spark, base_dir), keep_work_columns=keep_work_columns)
 
 
 def enriched(spark: SparkSession, base_dir: str, as_of=inputs.AS_OF) -> DataFrame:
