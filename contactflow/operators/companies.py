@@ -147,26 +147,33 @@ def url_liveness(snapshot: DataFrame) -> DataFrame:
     return page_outcomes(snapshot.select("url", "attempt", "status", "final_url", "fetched_at"))
 
 
-def company_sites(companies: DataFrame, rules: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """The website of each distinct non-null ``company_clean``.
+def site_guesses(companies: DataFrame, rules: DataFrame) -> DataFrame:
+    """The two URLs at which each distinct non-null ``company_clean`` may have its website.
 
-    First case wins: no company information; the dictionary URL is live on
-    the first attempt; it is live on a later attempt; the slug guess
-    ``https://www.<slug>.com`` is live; not found.  Returns ``company_clean,
-    requested`` (the URL that led to the website), ``website`` and ``domain_note``.
+    ``mapped_url`` comes from the dictionary's first matching rule, ``slug_url``
+    is ``https://www.<slug>.com``; either can be null.
     """
     named = add_slug_columns(companies.select("company_clean").where(F.col("company_clean").isNotNull()).distinct())
     best = (rule_matches(named.select("company_clean"), rules)
             .groupBy("company_clean")
             .agg(F.min(F.struct("priority", "domain")).alias("_r")))
+    return (named.join(best, "company_clean", "left")
+            .select("company_clean", F.when(F.col("_r.domain").isNotNull(),
+                                            F.concat(F.lit("https://"), F.col("_r.domain"))).alias("mapped_url"), "slug_url"))
+
+
+def live_sites(guesses: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The website of each company of :func:`site_guesses`.
+
+    First case wins: no company information; the dictionary URL is live on
+    the first attempt; it is live on a later attempt; the slug guess is live;
+    not found.  Returns ``company_clean, requested`` (the URL that led to the
+    website), ``website`` and ``domain_note``.
+    """
     live = url_liveness(snapshot).where("live").select("url", "attempt", "final_url")
     m = live.select(F.col("url").alias("mapped_url"), F.col("attempt").alias("m_attempt"), F.col("final_url").alias("m_final"))
     s = live.select(F.col("url").alias("slug_url"), F.lit(True).alias("s_live"), F.col("final_url").alias("s_final"))
-    per_company = (named.join(best, "company_clean", "left")
-                   .withColumn("mapped_url", F.when(F.col("_r.domain").isNotNull(),
-                                                    F.concat(F.lit("https://"), F.col("_r.domain"))))
-                   .join(m, "mapped_url", "left")
-                   .join(s, "slug_url", "left"))
+    per_company = guesses.join(m, "mapped_url", "left").join(s, "slug_url", "left")
     note = (F.when((F.col("company_clean") == "") | (F.col("company_clean") == EN_DASH), F.lit(NO_COMPANY[0]))
             .when(F.col("m_attempt") == 1, F.lit("mapped_known_domain"))
             .when(F.col("m_attempt").isNotNull(), F.lit("verified_from_mapping"))
@@ -182,6 +189,11 @@ def company_sites(companies: DataFrame, rules: DataFrame, snapshot: DataFrame) -
         by_origin("m_final", "s_final").alias("website"), "domain_note")
 
 
+def company_sites(companies: DataFrame, rules: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The website of each distinct non-null ``company_clean`` (see :func:`live_sites`)."""
+    return live_sites(site_guesses(companies, rules), snapshot)
+
+
 def home_pages(contacts: DataFrame, rules: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The distinct URLs, as requested, by which the contacts' companies have a website."""
     names = materialize(contacts.select("company").distinct().select(clean_company(F.col("company")).alias("company_clean")))
@@ -228,7 +240,7 @@ def attach_companies(contacts: DataFrame, table: DataFrame, company_col: str = "
 
 def resolve_website(contacts: DataFrame, rules: DataFrame, snapshot: DataFrame,
                     company_col: str = "company", separator: str = ANY_DASH) -> DataFrame:
-    """Give each contact a website, its source, an origin note and a confidence (see :func:`company_sites`)."""
+    """Give each contact a website, its source, an origin note and a confidence (see :func:`live_sites`)."""
     return attach_companies(contacts, company_table(contacts, rules, snapshot, company_col, separator), company_col)
 
 

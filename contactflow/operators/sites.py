@@ -175,17 +175,19 @@ def name_mentions(contacts: DataFrame, visits: DataFrame, texts: DataFrame) -> D
                          mention(F.col("text"), F.col("first"), F.col("last")).alias("mentioned"))
 
 
-def site_mentions(contacts: DataFrame, seeds: DataFrame, snapshot: DataFrame, deep: bool = False,
-                  own_text: bool = False) -> DataFrame:
-    """:func:`name_mentions` on the pages each website's visit list names.
+def visit_list(seeds: DataFrame, snapshot: DataFrame, deep: bool = False) -> DataFrame:
+    """:func:`visit_budget` with links read from the seed pages only; saved."""
+    seeds = materialize(seeds)
+    links = page_links(companies.fetches_of(snapshot, seeds.select("seed_url")), budget(deep).links_per_page)
+    return materialize(visit_budget(seeds, materialize(links), deep))
+
+
+def site_mentions(contacts: DataFrame, visits: DataFrame, snapshot: DataFrame, own_text: bool = False) -> DataFrame:
+    """:func:`name_mentions` on the pages of each website's visit list, the only ones whose text is read.
 
-    Links are read from seed pages only, and text from visited pages only.
     With ``own_text`` a name in a menu or footer that a host's pages share
     isn't a mention; that takes the text of all pages of the visited hosts.
     """
-    seeds = materialize(seeds)
-    links = page_links(companies.fetches_of(snapshot, seeds.select("seed_url")), budget(deep).links_per_page)
-    visits = materialize(visit_budget(seeds, materialize(links), deep))
     if own_text:
         hosts = visits.select(companies.host_of("url").alias("_host")).distinct()
         pages = snapshot.withColumn("_host", companies.host_of("url")).join(hosts, "_host", "left_semi").drop("_host")
@@ -199,18 +201,21 @@ def site_check_eligible(df: DataFrame) -> DataFrame:
                     & ~is_blank(F.col("name")) & ~is_blank(F.col("website")))
 
 
-def site_verification(df: DataFrame, snapshot: DataFrame, as_of, deep: bool = False, own_text: bool = False) -> DataFrame:
+def site_verification(df: DataFrame, snapshot: DataFrame, as_of, deep: bool = False, own_text: bool = False,
+                      visits: DataFrame | None = None) -> DataFrame:
     """Verify eligible contacts by the first visited page of their site that mentions them.
 
     A hit sets ``verified`` true, the page URL as ``verification_source`` and
     ``as_of`` as ``verified_at``; every other row passes unchanged.
-    ``own_text`` leaves out text that a site's pages share.
+    ``own_text`` leaves out text that a site's pages share.  ``visits`` is the
+    :func:`visit_list` of the eligible rows' websites, made here when absent.
     """
     from contactflow.operators.emails import add_name_parts
 
     eligible = add_name_parts(site_check_eligible(df).select("source_order", "name", "website"))
-    seeds = seed_urls(eligible, deep)
-    hits = (site_mentions(eligible, seeds, snapshot, deep, own_text)
+    if visits is None:
+        visits = visit_list(seed_urls(eligible, deep), snapshot, deep)
+    hits = (site_mentions(eligible, visits, snapshot, own_text)
             .where("mentioned")
             .groupBy("source_order")
             .agg(F.min(F.struct("visit_pos", "url")).alias("_hit")))

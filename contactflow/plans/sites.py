@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactflow.operators import companies, emails, review, sites
+from contactflow.operators import companies, emails, reruns, review, sites
 from contactflow.plans import enrich, inputs
 from contactflow.sources.sinks import materialize, output_dir, write_table
 
@@ -92,8 +92,8 @@ def name_mention_join(spark: SparkSession, base_dir: str, deep: bool = False) ->
         enrich.websites_of(spark, base_dir, inputs.appearances(spark, base_dir))
         .where(F.col("website").isNotNull()).select("source_order", "name", "website"))
     snap = inputs.snapshot(spark, base_dir)
-    seeds = sites.seed_urls(contacts.select("website"), deep)
-    return sites.site_mentions(contacts, seeds, snap, deep).select("source_order", "url", "mentioned")
+    visits = sites.visit_list(sites.seed_urls(contacts, deep), snap, deep)
+    return sites.site_mentions(contacts, visits, snap).select("source_order", "url", "mentioned")
 
 
 def site_verification(spark: SparkSession, base_dir: str, deep: bool = False) -> DataFrame:
@@ -114,3 +114,41 @@ def deep_site_verification(spark: SparkSession, base_dir: str, out_dir: str | No
     write_table(verified_contacts(spark, base_dir, deep=True).select(
         "source_order", "name", "company", "website", "verified", "verification_source", "verified_at"), path)
     return spark.read.parquet(path)
+
+
+def saved_site_check(spark: SparkSession, base_dir: str, run_dir: str, until: str | None = None) -> DataFrame:
+    """Check distinct senior contacts as :func:`deep_site_verification` does, and save what updates need in ``run_dir``.
+
+    ``until`` leaves out page fetches from that time on.
+    """
+    snapshot = inputs.snapshot(spark, base_dir)
+    if until:
+        snapshot = snapshot.where(F.col("fetched_at") < F.lit(until).cast("timestamp"))
+    run = reruns.first_check(enrich.senior(spark, base_dir), inputs.domain_rules(spark, base_dir),
+                             inputs.overrides(spark, base_dir), snapshot, inputs.AS_OF)
+    return run.save(run_dir).contacts
+
+
+def updated_site_check(spark: SparkSession, base_dir: str, saved_dir: str, run_dir: str, since: str) -> DataFrame:
+    """Bring the check saved in ``saved_dir`` up to date with the fetches made from ``since`` on; saved in ``run_dir``.
+
+    Only contacts whose company site those fetches can affect are checked
+    again.  The saved run stays as it is, so a failed update can be repeated.
+    """
+    snapshot = inputs.snapshot(spark, base_dir)
+    fetched = snapshot.where(F.col("fetched_at") >= F.lit(since).cast("timestamp"))
+    return reruns.update_check(reruns.SiteCheck.load(spark, saved_dir), fetched, snapshot, inputs.AS_OF).save(run_dir).contacts
+
+
+def rerun_after_fetches(spark: SparkSession, base_dir: str, since: str = "2026-06-01 00:00:00",
+                        out_dir: str | None = None) -> DataFrame:
+    """The site check as it stood at ``since``, brought up to date with the fetches after it.
+
+    ``changed`` marks the contacts whose website or verification those fetches
+    changed.  Both runs are saved; use :func:`updated_site_check` on the last
+    one when more fetches arrive.
+    """
+    target = output_dir(spark, out_dir, "rerun_after_fetches")
+    saved_site_check(spark, base_dir, f"{target}/saved", until=since)
+    return updated_site_check(spark, base_dir, f"{target}/saved", f"{target}/updated", since).select(
+        "source_order", "name", "company", *reruns.FOUND, "changed")
