@@ -75,18 +75,24 @@ def leading_bits(stored: np.ndarray, bits: int, tables: int) -> np.ndarray:
 
 
 def possible_pairs(stored: np.ndarray, step: np.ndarray, factor: np.ndarray, threshold: float, left: np.ndarray, right: np.ndarray):
-    """Yield positions, one from ``left`` and one from ``right``, of pairs whose cosine may reach the threshold."""
+    """Yield positions, one from ``left`` and one from ``right``, of pairs whose cosine may reach the threshold.
+
+    Pairs that the codes' bound lets through must also reach it by their bytes, up to what rounding can hide.
+    """
     size = stored.shape[1]
     code = _signs(stored).astype(np.float32)
     rounding = math.sqrt(size) * step.max() / 2
     error = (ERRORS * np.sqrt(np.maximum(1 - factor ** 2, 0) / max(size - 1, 1)) + rounding) / factor + 1e-5
-    turned = (stored[right] * step[right, None]).astype(np.float32).T
+    turned = (stored * step[:, None]).astype(np.float32)
+    least, others = threshold - rounding * (2 + rounding) - 1e-5, turned[right].T
     for low in range(0, len(left), 512):
         mine = left[low:low + 512]
-        estimate = code[mine] @ turned / factor[mine, None].astype(np.float32)
+        estimate = code[mine] @ others / factor[mine, None].astype(np.float32)
         a, b = np.nonzero(estimate >= (threshold - error[mine])[:, None])
         for k in range(0, len(a), 1 << 16):
-            yield mine[a[k:k + (1 << 16)]], right[b[k:k + (1 << 16)]]
+            x, y = mine[a[k:k + (1 << 16)]], right[b[k:k + (1 << 16)]]
+            near = np.einsum("ij,ij->i", turned[x], turned[y]) >= least
+            yield x[near], y[near]
 
 
 def _blocks(batches):
