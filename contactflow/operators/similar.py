@@ -20,6 +20,9 @@ from contactflow.sources.sinks import materialize
 #: Characters from the start of a text that its keys are made of.
 KEYED = 12
 
+#: Characters from the end of a person's name that its keys are made of.
+NAME_END = 8
+
 
 def shortened(c: Column, edits: int) -> Column:
     """The start of a text with every choice of up to ``edits`` characters left out, as an array.
@@ -44,31 +47,32 @@ def _people(df: DataFrame) -> DataFrame:
 def near_people(wanted: DataFrame, people: DataFrame, most: int) -> DataFrame:
     """Pairs of ``wanted`` and ``people`` (both distinct ``_name, _firm``) at most ``most`` edits apart.
 
-    The edits are shared out between name and firm in every possible way.  For
-    each, people are first kept by the part that has fewer edits, alone, which
-    leaves few rows to make the many keys of both parts for.  Returns ``_name,
-    _firm`` of the wanted side, ``near_name, near_firm`` and ``distance``.
+    Near firms are found first, among the distinct ones.  A wanted name is then
+    looked up within each of its near firms, by the end of the name, where
+    people differ most, with the edits that the firm leaves.  Keys are many, so
+    they are always sorted and merged, never held in memory as a whole.
+    Returns ``_name, _firm`` of the wanted side, ``near_name, near_firm`` and
+    ``distance``.
     """
-    def keyed(df: DataFrame, name_edits: int, firm_edits: int) -> DataFrame:
-        names, firms = shortened(F.col("_name"), name_edits), shortened(F.col("_firm"), firm_edits)
-        return df.select("_name", "_firm", F.explode(names).alias("_n"), firms.alias("_fs")).select(
-            "_name", "_firm", F.explode(F.transform("_fs", lambda f: F.xxhash64(F.col("_n"), f))).alias("_key"))
-
-    def kept(part: str, edits: int) -> DataFrame:
-        def keys(df: DataFrame) -> DataFrame:
-            return df.select(part).distinct().select(part, F.explode(F.transform(shortened(F.col(part), edits), lambda t: F.xxhash64(t))).alias("_key"))
-
-        near = keys(people).join(keys(wanted).select("_key"), "_key", "left_semi").select(part).distinct()
-        return people.join(near, part, "left_semi")
-
-    met = None
-    for edits in range(most + 1):
-        few = kept("_name", edits) if edits <= most - edits else kept("_firm", most - edits)
-        both = keyed(few, edits, most - edits).select(F.col("_name").alias("near_name"), F.col("_firm").alias("near_firm"), "_key")
-        pairs = keyed(wanted, edits, most - edits).join(both, "_key").drop("_key")
-        met = pairs if met is None else met.unionByName(pairs)
-    names, firms = F.levenshtein("_name", "near_name", most), F.levenshtein("_firm", "near_firm", most)  # -1 if above
-    return met.distinct().withColumn("distance", F.when((names >= 0) & (firms >= 0), names + firms)).where(F.col("distance") <= most)
+    def by_firm(df: DataFrame, firm: str) -> DataFrame:
+        return df.select(firm).distinct().select(firm, F.explode(F.transform(shortened(F.col(firm), most), lambda t: F.xxhash64(t))).alias("_key"))
+
+    def by_name(df: DataFrame, name: str, edits: Column) -> DataFrame:
+        ends = F.reverse(F.substring(F.col(name), -NAME_END, NAME_END))
+        keys = F.lit(None)
+        for n in range(most + 1):
+            keys = F.when(edits == n, shortened(ends, n)).otherwise(keys)
+        return df.select("*", F.explode(F.transform(keys, lambda t: F.xxhash64("near_firm", t))).alias("_key"))
+
+    near = people.select(F.col("_name").alias("near_name"), F.col("_firm").alias("near_firm"))
+    firm_edits, name_edits = F.levenshtein("_firm", "near_firm", most), F.levenshtein("_name", "near_name", most)  # -1 if above
+    firms = materialize(by_firm(wanted, "_firm").join(by_firm(near, "near_firm").hint("merge"), "_key")
+                        .select("_firm", "near_firm", firm_edits.alias("_edits")).where("_edits >= 0").distinct())
+    asked = by_name(wanted.join(firms, "_firm"), "_name", F.lit(most) - F.col("_edits"))
+    known = by_name(near.join(firms.select("near_firm").distinct(), "near_firm", "left_semi"), "near_name", F.lit(most))
+    return (asked.join(known.hint("merge"), ["_key", "near_firm"]).withColumn("_names", name_edits)
+            .where((F.col("_names") >= 0) & (F.col("_names") + F.col("_edits") <= most))
+            .select("_name", "_firm", "near_name", "near_firm", (F.col("_names") + F.col("_edits")).alias("distance")).distinct())
 
 
 def review_suggestions(overrides: DataFrame, contacts: DataFrame, most: int = 2) -> DataFrame:

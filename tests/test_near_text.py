@@ -63,6 +63,15 @@ def test_suggestions_equal_brute_force(spark):
     assert {d for rows in expected.values() for *_, d in rows} == {0, 1, 2, None}
 
 
+def test_keys_of_near_people_are_not_broadcast(spark):
+    people = spark.createDataFrame([("ada kumi", "acme labs"), ("vic luse", "acme labs")], "_name string, _firm string")
+    pairs = similar.near_people(people, people, 2)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "_key" in line]
+    assert joins and not [line for line in joins if "Broadcast" in line]
+    assert {tuple(r) for r in pairs.collect()} == {(n, f, n, f, 0) for n, f in people.collect()}
+
+
 def test_aliases_equal_brute_force(spark):
     draw = random.Random(2)
     words = ["labs", "labs", "labs", "group", "group", "unit", "acme", "bolt", "côte", "42", "zeta", "rho", "天气"]
