@@ -95,3 +95,12 @@ def test_gentler_rules(spark):
     made = spark.range(1).select(emails.candidate_array(F.lit("bo"), F.lit("voss"), F.lit("a.example")).alias("c"))
     labels = [emails.confidence_by_label(F.lit(e), F.col("c")) for e in ("bo.voss@a.example", "bvoss@a.example")]
     assert tuple(made.select(*labels, emails.confidence_by_label(F.lit(None).cast("string"), F.col("c"))).first()) == ("high", "medium", "low")
+
+
+def test_dropping_contacts_without_guesses_makes_no_guess_twice(spark):
+    rows = [(1, "Bo Voss", "a.example", []), (2, "—", "a.example", None), (3, "Di", None, None)]
+    guessed = emails.add_guesses(spark.createDataFrame(rows, "source_order long, name string, email_domain string, patterns array<string>"))
+    picked = emails.add_picks(guessed)
+    for found, rows_found in ((emails.email_candidate_rows(guessed), 5), (picked.where("email_1 is not null"), 1)):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("first.last@domain") == 1
+        assert found.count() == rows_found
