@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactflow.functions.text import clean_company, company_key
+from contactflow.functions.text import clean_company, company_key, worked_out_once
 from contactflow.operators.emails import add_name_parts
 from contactflow.sources.sinks import materialize
 
@@ -51,30 +51,35 @@ def person_identities(contacts: DataFrame) -> DataFrame:
     """``source_order, person_id, appearances``: which appearances belong to one person.
 
     Rows with the same first and last name are linked when they share the
-    company's match key, its cleaned name or the video link.  Each row is
-    linked to the first row with that name and feature rather than to every
-    other one, so a common feature costs one link per row.
+    company's match key, its cleaned name or the video link.  Each row meets
+    the first row with that name and feature rather than every other one, so a
+    common feature costs one link per row.  Only first rows are then linked
+    with each other, where one row meets several; all others follow theirs.
     """
     def bare(part: str):
         return F.regexp_replace(part, "[^a-z0-9]", "")
 
-    def firm(c):
-        return F.when(c.rlike(r"[\p{L}\p{N}]") & ~F.lower(c).isin(*NO_COMPANY), c)
+    def firm(text):
+        return worked_out_once(text, lambda c: F.when(c.rlike(r"[\p{L}\p{N}]") & ~F.lower(c).isin(*NO_COMPANY), c))
 
-    named = add_name_parts(contacts.select("source_order", "name", "company", "video_url"))
     features = F.array(
         F.struct(F.lit("key").alias("kind"), firm(company_key("company")).alias("value")),
         F.struct(F.lit("clean").alias("kind"), firm(F.lower(clean_company("company"))).alias("value")),
         F.struct(F.lit("video").alias("kind"), F.when(F.col("video_url").startswith("http"), F.col("video_url")).alias("value")))
-    held = materialize(named.select("source_order", bare("first").alias("first"), bare("last").alias("last"),
-                                    F.explode(features).alias("feature"))
-                       .where("first <> '' and last <> '' and feature.value is not null")
-                       .select("source_order", "first", "last", "feature.*"))
+    # Unfolded from an array of one: the filters then don't repeat the work that made the names and features.
+    named = add_name_parts(contacts.select("source_order", "name", "company", "video_url")).select(
+        "source_order", F.inline(F.array(F.struct(bare("first").alias("first"), bare("last").alias("last"), features.alias("features")))))
+    held = (materialize(named.where("first <> '' and last <> ''")).select("source_order", "first", "last", F.inline("features"))
+            .where("value is not null"))
     keys = ["first", "last", "kind", "value"]
-    roots = held.groupBy(*keys).agg(F.min("source_order").alias("root"))
-    groups = materialize(components(held.join(roots, keys).select("source_order", "root"), "source_order", "root"))
+    firsts = held.groupBy(*keys).agg(F.min("source_order").alias("root"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
+    met = materialize(held.join(firsts, keys).groupBy("source_order").agg(F.array_sort(F.collect_set("root")).alias("roots"))
+                      .select("source_order", F.col("roots")[0].alias("root"), F.slice("roots", 2, len(keys)).alias("others")))
+    joined = components(met.select("root", F.explode("others").alias("other")), "root", "other")
+    groups = materialize(met.join(joined, F.col("root") == F.col("node"), "left")
+                         .select("source_order", F.coalesce("component", "root").alias("component")))
     sizes = groups.groupBy("component").agg(F.count("*").alias("_n"))
-    found = groups.join(sizes, "component").select(F.col("node").alias("source_order"), "component", "_n")
+    found = groups.join(sizes, "component")
     return (contacts.select("source_order").join(found, "source_order", "left")
             .select("source_order", F.coalesce("component", "source_order").alias("person_id"),
                     F.coalesce("_n", F.lit(1)).cast("bigint").alias("appearances")))

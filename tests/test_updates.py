@@ -48,6 +48,16 @@ def test_people_are_linked_through_firms_and_videos(spark):
     assert {tuple(r) for r in found.collect()} == {(1, 1, 3), (2, 1, 3), (3, 1, 3), *((i, i, 1) for i in range(4, 9))}
 
 
+def test_only_first_rows_are_linked_with_each_other(spark, monkeypatch):
+    linked, real = [], links.components
+    monkeypatch.setattr(links, "components", lambda df, *names: linked.append(df.count()) or real(df, *names))
+    rows = [(i, "Ada Kumi", "CEO", "Acme Labs" if i < 40 else "Bolt Group", f"https://v.example/{i}") for i in range(80)]
+    rows.append((80, "Ada Kumi", "CEO", "Bolt Group", "https://v.example/7"))
+    found = links.person_identities(spark.createDataFrame(rows, f"source_order long, {FIELDS}"))
+    assert {tuple(r) for r in found.collect()} == {(i, 0, 81) for i in range(81)}
+    assert linked == [2]  # the first row at each firm, and the first with the video, all met by the last row
+
+
 def test_a_sheet_survives_csv(spark, tmp_path):
     odd = ["a,b", 'say "hi"', "back\\", "two\nlines", "cr\r\nlf", " outer ", "é😀", '\\"', "#x", None]
     people = spark.createDataFrame(list(enumerate(odd)), "source_order long, name string").withColumn("company", F.col("name"))
