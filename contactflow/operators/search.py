@@ -1,14 +1,16 @@
 """Finding the video pages that best fit a contact, by the rare words they share.
 
-Pages are looked up by word.  A contact's words are ordered from rare to
-common, and each page found is scored where the contact's rarest word on it
-stands.  From there on only that word and more common ones count, and few
-different ends of word lists exist for common words, so contacts with the same
-ones share the work: a common word is never looked up for each contact apart.
+Pages are looked up by word.  A word that few pages have leads to all of them.
+Of the many pages that have a common word, only the first few by url can be
+best by that word alone; the others must share a second word, and are looked
+up by both, then by three, until few are left.  So each lookup reads a short
+list, however many pages there are.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,56 @@ from contactflow.functions.text import tokens
 from contactflow.operators.evidence import add_evidence_score
 from contactflow.sources.sinks import materialize
 
+#: Pages that a lookup reads at most; where more have its words, it goes on with one word more.
+SHORT_LIST = 30
+
+
+def _total(terms):
+    return F.aggregate(terms, F.lit(0.0), lambda total, t: total + t["weight"])
+
+
+def _first(df: DataFrame, of: str, most: int, *order) -> DataFrame:
+    """The rows with the ``most`` lowest distinct values of ``order`` for each ``of``, numbered by ``rank``."""
+    return df.withColumn("rank", F.dense_rank().over(Window.partitionBy(of).orderBy(*order))).where(F.col("rank") <= most)
+
+
+def promising_pages(terms: DataFrame, pages: DataFrame, most: int) -> DataFrame:
+    """Pages among which are the ``most`` best ones of each query, with their relevance; rows can repeat.
+
+    ``terms`` has ``query`` and its ``terms`` (n, word, weight), rare ones
+    first; ``pages`` has ``url`` and the words ``on_page`` that any query has.
+    A lookup is left out when all words it can still meet weigh less than words
+    that enough pages are known to share.
+    """
+    short = max(SHORT_LIST, most)
+    listed = pages.select(F.explode("on_page").alias("word"), "url", "on_page").withColumn("having", F.array("word")).drop("word")
+    lookups = terms.select("query", "terms", F.lit(0.0).alias("bound"), F.posexplode("terms").alias("at", "t")).select(
+        "query", "terms", "bound", "at", F.array("t.word").alias("having"), F.col("t.weight").alias("weight"))
+    shared = F.filter("terms", lambda t: F.array_contains("on_page", t["word"]))
+    found = []
+    while True:
+        listed = materialize(listed)
+        lists = materialize(_first(listed, "having", short + 1, "url"))
+        sizes = lists.groupBy("having").agg(F.max("rank").alias("pages"))
+        known = F.max(F.when(F.col("pages") >= most, F.col("weight"))).over(Window.partitionBy("query"))
+        rest = F.slice("terms", F.col("at") + 2, F.size("terms"))
+        # Relevance has six decimals, so nearly equal weights can tie.
+        lookups = materialize(lookups.join(sizes, "having").withColumn("bound", F.greatest("bound", known))
+                              .where(F.col("weight") + _total(rest) >= F.col("bound") - 1e-5))
+        met = lookups.join(lists, "having").where((F.col("rank") <= most) | (F.col("pages") <= short))
+        rated = met.select("query", "url", F.round(_total(shared), 6).alias("relevance")).where("relevance > 0")
+        found.append(materialize(_first(rated, "query", most, F.col("relevance").desc(), "url").drop("rank")))
+        longer = lookups.where(F.col("pages") > short).select(
+            "query", "terms", "bound", "having", "weight", "at", F.posexplode(rest).alias("skipped", "t"))
+        if longer.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        lookups = longer.select("query", "terms", "bound", (F.col("at") + F.col("skipped") + 1).alias("at"),
+                                F.concat("having", F.array("t.word")).alias("having"), (F.col("weight") + F.col("t.weight")).alias("weight"))
+        listed = (listed.join(sizes.where(F.col("pages") > short).select("having"), "having", "left_semi")
+                  .select("url", "on_page", "having", F.explode("on_page").alias("word"))
+                  .select("url", "on_page", F.concat("having", F.array("word")).alias("having"))
+                  .join(lookups.select("having").distinct(), "having", "left_semi"))
+
 
 def best_pages(queries: DataFrame, pages: DataFrame, most: int) -> DataFrame:
     """The ``most`` pages with the highest relevance for each of the distinct ``queries`` (words).
@@ -26,22 +78,16 @@ def best_pages(queries: DataFrame, pages: DataFrame, most: int) -> DataFrame:
     tie.  Returns ``words, url, relevance, rank``.
     """
     count = pages.count()
-    postings = pages.select("url", F.col("words").alias("on_page"), F.explode("words").alias("word"))
-    weights = (postings.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") < count)
-               .withColumn("weight", F.log(F.lit(count) / F.col("n"))))
-    terms = (queries.select("words", F.explode("words").alias("word")).join(weights, "word")
-             .groupBy("words").agg(F.array_sort(F.collect_list(F.struct("n", "word", "weight"))).alias("terms")))
-    ends = materialize(terms.select("words", F.explode(F.transform("terms", lambda t, i: F.slice("terms", i + 1, F.size("terms")))).alias("end")))
-
-    def best(found: DataFrame, of: str) -> DataFrame:
-        order = Window.partitionBy(of).orderBy(F.col("relevance").desc(), "url")
-        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
-
-    shared = F.filter("end", lambda t: F.array_contains("on_page", t["word"]))
-    relevance = F.round(F.aggregate(shared, F.lit(0.0), lambda total, t: total + t["weight"]), 6)
-    looked_up = ends.select("end", F.col("end")[0]["word"].alias("word")).distinct().join(postings, "word").select("end", "url", relevance.alias("relevance"))
-    found = ends.join(best(looked_up.where("relevance > 0"), "end").drop("rank"), "end")
-    return best(found.groupBy("words", "url").agg(F.max("relevance").alias("relevance")), "words")
+    asked = queries.select("words", F.explode("words").alias("word"))
+    postings = pages.select("url", F.explode("words").alias("word")).join(asked.select("word").distinct(), "word", "left_semi")
+    weights = materialize(postings.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") < count)
+                          .withColumn("weight", F.log(F.lit(count) / F.col("n"))))
+    terms = materialize(asked.join(weights, "word").groupBy("words").agg(F.array_sort(F.collect_list(F.struct("n", "word", "weight"))).alias("terms"))
+                        .withColumn("query", F.monotonically_increasing_id()))
+    on_page = postings.join(weights, "word", "left_semi").groupBy("url").agg(F.collect_list("word").alias("on_page"))
+    found = promising_pages(terms.select("query", "terms"), on_page, most)
+    best = _first(found, "query", most, F.col("relevance").desc(), "url").distinct()
+    return best.join(terms.select("query", "words"), "query").select("words", "url", "relevance", "rank")
 
 
 def evidence_search(contacts: DataFrame, pages: DataFrame, most: int = 3) -> DataFrame:

@@ -106,3 +106,18 @@ def test_pages_found_equal_a_full_scan(spark):
         expected |= {(order, rank, u, -r) for rank, (r, u) in enumerate(sorted(rated)[:3], 1) if r < 0}
     assert {(r["source_order"], r["rank"], r["url"], r["relevance"]) for r in found} == expected
     assert {r["evidence_score"] for r in found} >= {30} and not {r["source_order"] for r in found} & {500, 501}
+
+
+def test_lookups_read_short_lists_where_many_share_a_word(spark):
+    def terms(*words):
+        return [{"n": n, "word": w, "weight": math.log(400 / n)} for n, w in words]
+
+    # A surname that half of the pages have, and a first name and a firm for every tenth and twentieth of them.
+    pages = [(f"https://v.example/{i:03}", ["deba", f"first{i % 10}", f"firm{i % 20}"]) for i in range(200)]
+    queries = [(q, terms((10, f"firm{q % 20}"), (20, f"first{q // 20}"), (200, "deba"))) for q in range(200)]
+    found = search.promising_pages(spark.createDataFrame(queries, "query long, terms array<struct<n:long,word:string,weight:double>>"),
+                                   spark.createDataFrame(pages, "url string, on_page array<string>"), 3).collect()
+    assert len(found) < 200 * 2 * search.SHORT_LIST < 200 * 200
+    for q, asked in queries:
+        rated = [(-round(sum(t["weight"] for t in asked if t["word"] in words), 6), u) for u, words in pages]
+        assert sorted({(-r["relevance"], r["url"]) for r in found if r["query"] == q})[:3] == sorted(rated)[:3]
