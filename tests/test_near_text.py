@@ -7,7 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from contactflow.operators import search, similar
+from contactflow.operators import evidence, search, similar
 
 CONTACT = "source_order long, name string, title string, company string"
 
@@ -121,3 +121,18 @@ def test_lookups_read_short_lists_where_many_share_a_word(spark):
     for q, asked in queries:
         rated = [(-round(sum(t["weight"] for t in asked if t["word"] in words), 6), u) for u, words in pages]
         assert sorted({(-r["relevance"], r["url"]) for r in found if r["query"] == q})[:3] == sorted(rated)[:3]
+
+
+def test_a_filter_on_evidence_does_not_repeat_the_scoring(spark):
+    people = spark.createDataFrame([(1, "Ada Kumi", "CEO", "Acme", "http://v/1", False), (2, "Bo Voss", "CEO", "Acme", "http://v/1", True),
+                                    (3, "Ada Kumi", "CEO", "Acme", "http://v/2", None), (4, "Ada Kumi", "Director", "Acme", "http://v/1", None)],
+                                   f"{CONTACT}, video_url string, verified boolean")
+    pages = spark.createDataFrame([("http://v/1", "", "Ada Kumi, CEO at Acme", "2026-01-02")], "url string, page_title string, description string, published_date string")
+    scored = evidence.video_evidence(people, pages)
+    assert {(r["source_order"], r["evidence_source"], r["evidence_score"], r["published"]) for r in scored.collect()} == {
+        (1, "YouTube", 90, "2026-01-02"), (2, "Website", 100, None), (3, None, 0, None), (4, None, 0, None)}
+
+    def extractions(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all")
+
+    assert extractions(evidence.evidence_eligible(scored)) == extractions(scored) > 0
