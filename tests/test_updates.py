@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from contactflow.functions.text import SPACED_DASH, clean_company
 from contactflow.operators import dedup, emails, links, ordering, review
-from contactflow.plans import evidence, websites
+from contactflow.plans import enrich, evidence, websites
 from contactflow.sources import rawcsv
 from contactflow.sources.sinks import write_csv, write_table
 from contactflow.sources.tables import MissingInputError, read_sheet
@@ -114,3 +114,8 @@ def test_dropping_contacts_without_guesses_makes_no_guess_twice(spark):
     for found, rows_found in ((emails.email_candidate_rows(guessed), 5), (picked.where("email_1 is not null"), 1)):
         assert found._jdf.queryExecution().optimizedPlan().toString().count("first.last@domain") == 1
         assert found.count() == rows_found
+
+
+def test_contacts_are_saved_before_their_companies_are_looked_up(spark, sf_small):
+    done = enrich.enriched(spark, sf_small)
+    assert done.inputFiles() and not [f for f in done.inputFiles() if "appearances.parquet" in f]
