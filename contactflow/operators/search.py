@@ -41,46 +41,51 @@ def promising_pages(terms: DataFrame, pages: DataFrame, most: int) -> DataFrame:
     """
     short = max(SHORT_LIST, most)
     listed = pages.select(F.explode("on_page").alias("word"), "url", "on_page").withColumn("having", F.array("word")).drop("word")
-    lookups = terms.select("query", "terms", F.lit(0.0).alias("bound"), F.posexplode("terms").alias("at", "t")).select(
-        "query", "terms", "bound", "at", F.array("t.word").alias("having"), F.col("t.weight").alias("weight"))
+    # How many pages have a single word is known from the terms; only those that have several are counted below.
+    known = F.array_max(F.transform(F.filter("terms", lambda t: t["n"] >= most), lambda t: t["weight"]))
+    lookups = terms.select("query", "terms", F.coalesce(known, F.lit(0.0)).alias("bound"), F.posexplode("terms").alias("at", "t")).select(
+        "query", "terms", "bound", "at", F.array("t.word").alias("having"), F.col("t.weight").alias("weight"), F.col("t.n").alias("pages"))
+    rest = F.slice("terms", F.col("at") + 2, F.size("terms"))
     shared = F.filter("terms", lambda t: F.array_contains("on_page", t["word"]))
     found = []
     while True:
         listed = materialize(listed)
         lists = materialize(_first(listed, "having", short + 1, "url"))
-        sizes = lists.groupBy("having").agg(F.max("rank").alias("pages"))
-        known = F.max(F.when(F.col("pages") >= most, F.col("weight"))).over(Window.partitionBy("query"))
-        rest = F.slice("terms", F.col("at") + 2, F.size("terms"))
+        if found:
+            sizes = lists.groupBy("having").agg(F.max("rank").alias("pages"))
+            known = F.max(F.when(F.col("pages") >= most, F.col("weight"))).over(Window.partitionBy("query"))
+            lookups = lookups.join(sizes, "having").withColumn("bound", F.greatest("bound", known))
         # Relevance has six decimals, so nearly equal weights can tie.
-        lookups = materialize(lookups.join(sizes, "having").withColumn("bound", F.greatest("bound", known))
-                              .where(F.col("weight") + _total(rest) >= F.col("bound") - 1e-5))
+        lookups = materialize(lookups.where(F.col("weight") + _total(rest) >= F.col("bound") - 1e-5))
         met = lookups.join(lists, "having").where((F.col("rank") <= most) | (F.col("pages") <= short))
-        rated = met.select("query", "url", F.round(_total(shared), 6).alias("relevance")).where("relevance > 0")
-        found.append(materialize(_first(rated, "query", most, F.col("relevance").desc(), "url").drop("rank")))
+        rated = met.select("query", "url", F.round(_total(shared), 6).alias("relevance"))
+        # Filtered after ranking: a filter before it would work out the relevance twice.
+        found.append(materialize(_first(rated, "query", most, F.col("relevance").desc(), "url").drop("rank").where("relevance > 0")))
         longer = lookups.where(F.col("pages") > short).select(
             "query", "terms", "bound", "having", "weight", "at", F.posexplode(rest).alias("skipped", "t"))
         if longer.isEmpty():
             return reduce(DataFrame.unionByName, found)
         lookups = longer.select("query", "terms", "bound", (F.col("at") + F.col("skipped") + 1).alias("at"),
                                 F.concat("having", F.array("t.word")).alias("having"), (F.col("weight") + F.col("t.weight")).alias("weight"))
-        listed = (listed.join(sizes.where(F.col("pages") > short).select("having"), "having", "left_semi")
+        listed = (listed.join(lists.where(F.col("rank") > short).select("having"), "having", "left_semi")
                   .select("url", "on_page", "having", F.explode("on_page").alias("word"))
                   .select("url", "on_page", F.concat("having", F.array("word")).alias("having"))
                   .join(lookups.select("having").distinct(), "having", "left_semi"))
 
 
 def best_pages(queries: DataFrame, pages: DataFrame, most: int) -> DataFrame:
-    """The ``most`` pages with the highest relevance for each of the distinct ``queries`` (words).
+    """The ``most`` pages with the highest relevance for each distinct one of the ``queries`` (words).
 
-    ``pages`` has ``url`` and its distinct ``words``.  A word that n of N pages
+    ``pages`` has distinct ``url`` and their distinct ``words``.  A word that n of N pages
     have weighs ln(N / n); relevance is the sum over the words shared, to six
     decimals.  Pages without relevance aren't found, and the lower url wins a
     tie.  Returns ``words, url, relevance, rank``.
     """
     count = pages.count()
-    asked = queries.select("words", F.explode("words").alias("word"))
-    postings = pages.select("url", F.explode("words").alias("word")).join(asked.select("word").distinct(), "word", "left_semi")
-    weights = materialize(postings.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") < count)
+    asked = queries.select("words").distinct().select("words", F.explode("words").alias("word"))
+    postings = pages.select("url", F.explode("words").alias("word"))
+    weights = materialize(postings.join(queries.select(F.explode("words").alias("word")).distinct(), "word", "left_semi")
+                          .groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") < count)
                           .withColumn("weight", F.log(F.lit(count) / F.col("n"))))
     terms = materialize(asked.join(weights, "word").groupBy("words").agg(F.array_sort(F.collect_list(F.struct("n", "word", "weight"))).alias("terms"))
                         .withColumn("query", F.monotonically_increasing_id()))
@@ -103,6 +108,6 @@ def evidence_search(contacts: DataFrame, pages: DataFrame, most: int = 3) -> Dat
     texts = materialize(pages.select("url", "page_title", "description", words("page_title", "description").alias("words"))
                         .where("page_title <> '' or description <> ''"))
     asked = materialize(contacts.select("source_order", "name", "title", "company", words("name", "company").alias("words")))
-    found = best_pages(asked.select("words").distinct(), texts.select("url", "words"), most)
+    found = best_pages(asked.select("words"), texts.select("url", "words"), most)
     pairs = asked.join(found, "words").join(texts.drop("words"), "url")
     return add_evidence_score(pairs).select("source_order", F.col("rank").cast("int").alias("rank"), "url", "relevance", "evidence_score", "evidence")

@@ -8,6 +8,8 @@ import re
 from collections import Counter, defaultdict
 
 from contactflow.operators import evidence, search, similar
+from contactflow.plans import evidence as plans
+from contactflow.plans import inputs
 
 CONTACT = "source_order long, name string, title string, company string"
 
@@ -108,6 +110,38 @@ def test_pages_found_equal_a_full_scan(spark):
     assert {r["evidence_score"] for r in found} >= {30} and not {r["source_order"] for r in found} & {500, 501}
 
 
+def test_page_search_keeps_repeated_contacts_and_skips_pages_without_url(spark):
+    pages = [(f"https://v.example/{i}", f"Kumi talk{i}", "") for i in range(4)] + [(None, "Kumi talk", None), ("https://v.example/x", None, None)]
+    people = [(1, "Ada Kumi", "CEO", None), (1, "Ada Kumi", "CEO", None), (None, "kumi", None, "Kumi"), (3, "", "CEO", None), (4, "talk2", "CEO", "Kumi")]
+    pages.append(("https://v.example/y", "other", None))
+    found = search.evidence_search(spark.createDataFrame(people, CONTACT), spark.createDataFrame(pages, "url string, page_title string, description string")).collect()
+    first, both = round(math.log(6 / 5), 6), round(math.log(6 / 5) + math.log(6), 6)
+    assert Counter((r["source_order"], r["rank"], r["url"][-1], r["relevance"]) for r in found) == {
+        (1, 2, "0", first): 2, (1, 3, "1", first): 2, (None, 2, "0", first): 1, (None, 3, "1", first): 1, (4, 1, "2", both): 1, (4, 3, "0", first): 1}
+
+
+def test_page_search_reads_page_bodies_once(spark, sf_small, monkeypatch):
+    read, bodies = inputs.snapshot, []
+
+    def counted(session, base_dir, with_html=True):
+        bodies.extend([True] * with_html)
+        return read(session, base_dir, with_html)
+
+    monkeypatch.setattr(inputs, "snapshot", counted)
+    plans.evidence_search(spark, sf_small)
+    assert len(bodies) == 1
+
+
+def test_the_search_counts_no_pages_for_single_words(spark, monkeypatch):
+    saved = []
+    monkeypatch.setattr(search, "materialize", lambda df: saved.append(df) or df)
+    terms = spark.createDataFrame([(1, [{"n": 2, "word": "ada", "weight": 0.5}])], "query long, terms array<struct<n:long,word:string,weight:double>>")
+    pages = spark.createDataFrame([("https://v.example/1", ["ada"]), ("https://v.example/2", ["ada"])], "url string, on_page array<string>")
+    assert search.promising_pages(terms, pages, 3).count() == 2
+    lookups = next(df for df in saved if "bound" in df.columns)
+    assert "Join" not in lookups._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_lookups_read_short_lists_where_many_share_a_word(spark):
     def terms(*words):
         return [{"n": n, "word": w, "weight": math.log(400 / n)} for n, w in words]
