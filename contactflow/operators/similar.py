review_suggestions: make name keys only for people of large firms

Symptom: review_suggestions shuffled about ten times the size of its input, most of it keys made from people's names.
Evidence: on 0.05 GB of input, 583,860 people became 13.8 million key rows, 275 of the 481 MB shuffled.
Fix: in a firm of up to 1,000 people, a wanted name is compared with each of them, which needs one row a person; larger firms keep the lookup by keys, so no key gathers more rows than that.
Effect: at 1 GB of input CPU 1450 -> 1166 s, shuffle 6.93 -> 4.45 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.86 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 7668 -> 5551 s, shuffle 45.13 -> 27.71 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 5.39 GB, longest task 280 -> 101 s, peak JVM execution memory of a task 612 -> 570 MB; with hot keys, at 1 GB of input CPU 1528 -> 1276 s, shuffle 7.54 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.81 GB, longest task 33 -> 25 s, peak JVM execution memory of a task 271 -> 306 MB.

@@ -23,6 +23,10 @@ KEYED = 12
 #: Characters from the end of a person's name that its keys are made of.
 NAME_END = 8
 
+#: People of a firm up to which a wanted name is compared with each of them.  A person makes up to 37 keys, so a few
+#: hundred comparisons cost less; the limit bounds them for each wanted name, and the rows that a firm gathers.
+FEW_PEOPLE = 1000
+
 
 def shortened(c: Column, edits: int) -> Column:
     """The start of a text with every choice of up to ``edits`` characters left out, as an array.
@@ -48,9 +52,10 @@ def near_people(wanted: DataFrame, people: DataFrame, most: int) -> DataFrame:
     """Pairs of ``wanted`` and ``people`` (both distinct ``_name, _firm``) at most ``most`` edits apart.
 
     Near firms are found first, among the distinct ones.  A wanted name is then
-    looked up within each of its near firms, by the end of the name, where
-    people differ most, with the edits that the firm leaves.  Keys are many, so
-    they are always sorted and merged, never held in memory as a whole.
+    compared with all people of each near firm that has few.  In larger firms it
+    is looked up by the end of the name, where people differ most, with the
+    edits that the firm leaves.  Keys are many, so they are always sorted and
+    merged, never held in memory as a whole.
     Returns ``_name, _firm`` of the wanted side, ``near_name, near_firm`` and
     ``distance``.
     """
@@ -62,14 +67,17 @@ def near_people(wanted: DataFrame, people: DataFrame, most: int) -> DataFrame:
         keys = F.lit(None)
         for n in range(most + 1):
             keys = F.when(edits == n, shortened(ends, n)).otherwise(keys)
+        keys = F.when(F.col("_people") <= FEW_PEOPLE, F.array(F.lit(""))).otherwise(keys)
         return df.select("*", F.explode(F.transform(keys, lambda t: F.xxhash64("near_firm", t))).alias("_key"))
 
     near = people.select(F.col("_name").alias("near_name"), F.col("_firm").alias("near_firm"))
     firm_edits, name_edits = F.levenshtein("_firm", "near_firm", most), F.levenshtein("_name", "near_name", most)  # -1 if above
     firms = materialize(by_firm(wanted, "_firm").join(by_firm(near, "near_firm").hint("merge"), "_key")
                         .select("_firm", "near_firm", firm_edits.alias("_edits")).where("_edits >= 0").distinct())
-    asked = by_name(wanted.join(firms, "_firm"), "_name", F.lit(most) - F.col("_edits"))
-    known = by_name(near.join(firms.select("near_firm").distinct(), "near_firm", "left_semi"), "near_name", F.lit(most))
+    sizes = materialize(near.join(firms.select("near_firm").distinct(), "near_firm", "left_semi")
+                        .groupBy("near_firm").agg(F.count("*").alias("_people")))
+    asked = by_name(wanted.join(firms, "_firm").join(sizes, "near_firm"), "_name", F.lit(most) - F.col("_edits"))
+    known = by_name(near.join(sizes, "near_firm"), "near_name", F.lit(most))
     return (asked.join(known.hint("merge"), ["_key", "near_firm"]).withColumn("_names", name_edits)
             .where((F.col("_names") >= 0) & (F.col("_names") + F.col("_edits") <= most))
             .select("_name", "_firm", "near_name", "near_firm", (F.col("_names") + F.col("_edits")).alias("distance")).distinct())

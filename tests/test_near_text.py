@@ -65,6 +65,18 @@ def test_suggestions_equal_brute_force(spark):
     assert {d for rows in expected.values() for *_, d in rows} == {0, 1, 2, None}
 
 
+def test_near_people_are_the_same_with_and_without_keys_of_names(spark, monkeypatch):
+    # Acme has four people and Bolt two; repeated rows and people without a firm are compared like others.
+    people = spark.createDataFrame([("ada kumi", "acme"), ("ada kumo", "acme"), ("vic luse", "acme"), ("", "acme"), ("ada kumi", "bolt"),
+                                    ("ada kumi", "bolt"), ("bo", "")], "_name string, _firm string")
+    wanted = spark.createDataFrame([("ada kum", "acme"), ("ada kumi", "bolts"), ("boo", ""), ("vic", "acme")], "_name string, _firm string")
+    expected = {("ada kum", "acme", "ada kumi", "acme", 1), ("ada kum", "acme", "ada kumo", "acme", 1),
+                ("ada kumi", "bolts", "ada kumi", "bolt", 1), ("boo", "", "bo", "", 1)}
+    for few in (0, 3, 1000):
+        monkeypatch.setattr(similar, "FEW_PEOPLE", few)
+        assert sorted(tuple(r) for r in similar.near_people(wanted, people, 2).collect()) == sorted(expected)
+
+
 def test_keys_of_near_people_are_not_broadcast(spark):
     people = spark.createDataFrame([("ada kumi", "acme labs"), ("vic luse", "acme labs")], "_name string, _firm string")
     pairs = similar.near_people(people, people, 2)
